@@ -50,27 +50,35 @@ def add_sequence(df: DataFrame, order_by, name: str = "seq", start: int = 1,
                  partitions: int | None = None) -> DataFrame:
     """Dense surrogate key ``start, start+1, ...`` in ``order_by`` order.
 
-    Range-partitions on the ordering, counts rows per partition (a table with
-    one row per partition), turns the counts into offsets and adds a
-    per-partition row number.  No step gathers the data in one task; with a
-    unique ``order_by`` the numbering is the same on every run.
+    Range-partitions on the ordering and numbers rows inside each partition.
+    That numbered table is written once (a lineage cut in the checkpoint
+    folder), so partition ids and row numbers are fixed even if executors are
+    lost.  Counts per partition (one row per partition) become offsets that
+    are broadcast back.  No step gathers the data in one task; with a unique
+    ``order_by`` the numbering is the same on every run.
     """
+    from tablekit.session import materialize
+
     order_by = _names(order_by)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (
+        df.repartitionByRange(n, *order_by)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    )
+    fixed = materialize(ranged)
+    counts = fixed.groupBy("_part").agg(F.max("_rn").alias("_n"))
     offsets = counts.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    within = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
     )
     # The offsets table has one row per partition, so broadcasting it is bounded.
     return (
-        within.join(F.broadcast(offsets), "_part")
+        fixed.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_rn") + F.lit(start - 1))
         .drop("_part", "_offset", "_rn")
     )

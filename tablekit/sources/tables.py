@@ -52,3 +52,14 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     check_schema(df, schema_of(name), name)
     return df
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise

@@ -21,7 +21,7 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -38,8 +38,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (pd.Timestamp, datetime.date)):
-        return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     if isinstance(v, bool):
         return int(v)
     return v
