@@ -133,3 +133,13 @@ def extreme_rows(df: DataFrame, col: str, which: str = "max", where: Column | No
     target = base.agg(agg.alias("_t"))
     # A one-row aggregate: broadcasting it is bounded by construction.
     return base.join(F.broadcast(target), F.col(col) == F.col("_t")).drop("_t")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    Written as a broadcast equi-join on a constant key: the broadcast side is a
+    single row by construction.
+    """
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
