@@ -56,22 +56,20 @@ def mask_urls(c, token: str = "urlplaceholder") -> Column:
     return F.regexp_replace(_col(c), URL_PATTERN, token)
 
 
-# First '<a' start tag (case-insensitive, then white space or '>'), its text up to the next '</a>'.
-_LINK_PATTERN = r"(?is)<a(?=[\s>])([^>]*)>(.*?)</a>"
+# First '<a' start tag (tag name in either case, then white space or '>'), its text up to the next '</a>'.
+LINK_PATTERN = r"(?s)<[aA](\s[^>]*)?>(.*?)</a>"
+HREF_PATTERN = r'(?i)(?:^|\s)href\s*=\s*"([^"]*)"'
 
 
 def first_link_label(c) -> Column:
-    """Text between the first ``<a ...>`` start tag and the next ``</a>``; null if there is none."""
+    """Text between the first ``<a ...>`` start tag and the next ``</a>``, unchanged; null if there is none."""
     c = _col(c)
-    return F.when(F.regexp_like(c, F.lit(_LINK_PATTERN)), F.regexp_extract(c, _LINK_PATTERN, 2))
+    return F.when(F.regexp_like(c, F.lit(LINK_PATTERN)), F.regexp_extract(c, LINK_PATTERN, 2))
 
 
 def first_link_href(c) -> Column:
-    """Double-quoted ``href`` value of the first link's start tag; null if absent."""
+    """Double-quoted ``href`` value in that first start tag; null if absent."""
     c = _col(c)
-    attrs = F.regexp_extract(c, _LINK_PATTERN, 1)
-    href_pattern = r'(?i)(?:^|\s)href\s*=\s*"([^"]*)"'
-    return F.when(
-        F.regexp_like(c, F.lit(_LINK_PATTERN)) & F.regexp_like(attrs, F.lit(href_pattern)),
-        F.regexp_extract(attrs, href_pattern, 1),
-    )
+    attrs = F.regexp_extract(c, LINK_PATTERN, 1)
+    return F.when(F.regexp_like(c, F.lit(LINK_PATTERN)) & F.regexp_like(attrs, F.lit(HREF_PATTERN)),
+                  F.regexp_extract(attrs, HREF_PATTERN, 1))
