@@ -253,7 +253,8 @@ SELECT user_id, session_id, item_in_session, artist, song, first_name, last_name
   SELECT userId AS user_id, sessionId AS session_id, itemInSession AS item_in_session, artist, song,
          firstName AS first_name, lastName AS last_name,
          row_number() OVER (PARTITION BY userId, sessionId, itemInSession
-                            ORDER BY ts DESC, song DESC NULLS LAST) AS rn
+                            ORDER BY ts DESC, song DESC NULLS LAST, artist DESC, firstName DESC NULLS LAST,
+                                     lastName DESC NULLS LAST) AS rn
   FROM play_log WHERE {_PLAYS_WITH_ARTIST} AND userId IS NOT NULL) WHERE rn = 1
 """
 
@@ -261,7 +262,8 @@ SONG_LISTENERS_SQL = f"""
 SELECT song, user_id, first_name, last_name FROM (
   SELECT song, userId AS user_id, firstName AS first_name, lastName AS last_name,
          row_number() OVER (PARTITION BY song, userId
-                            ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rn
+                            ORDER BY ts DESC, sessionId DESC, itemInSession DESC, firstName DESC NULLS LAST,
+                                     lastName DESC NULLS LAST) AS rn
   FROM play_log WHERE {_PLAYS_WITH_ARTIST} AND userId IS NOT NULL AND song IS NOT NULL) WHERE rn = 1
 """
 
