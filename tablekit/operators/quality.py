@@ -70,14 +70,25 @@ def null_violations(df: DataFrame, col: str) -> DataFrame:
 def constraint_report(checks: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame:
     """Violation counts of (table, 'primary_key' | 'not_null', column, candidate rows) checks.
 
-    Every check is a one-row aggregate; they are stacked with ``unionByName``.
+    Checks on the same rows are evaluated together in one aggregate, so each
+    table is scanned once; the per-table results are stacked.
     """
-    parts = []
+    grouped: dict[int, tuple[DataFrame, list[tuple[str, str, str]]]] = {}
     for table, check, column, rows in checks:
-        counted = key_violations(rows, column) if check == "primary_key" else null_violations(rows, column)
-        parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                                    F.lit(column).alias("column_name"),
-                                    F.col("violations").cast("bigint").alias("violations")))
+        grouped.setdefault(id(rows), (rows, []))[1].append((table, check, column))
+    parts = []
+    for rows, items in grouped.values():
+        aggs = []
+        for i, (_, check, column) in enumerate(items):
+            if check == "primary_key":
+                aggs.append((F.count(F.lit(1)) - F.count_distinct(_q(column))).alias(f"v{i}"))
+            else:
+                aggs.append(F.count_if(_q(column).isNull()).alias(f"v{i}"))
+        wide = rows.agg(*aggs)
+        parts.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("check_name"), F.lit(col).alias("column_name"),
+                     F.col(f"v{i}").cast("bigint").alias("violations"))
+            for i, (t, c, col) in enumerate(items)]))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
