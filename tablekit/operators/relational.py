@@ -131,15 +131,33 @@ def extreme_rows(df: DataFrame, col: str, which: str = "max", where: Column | No
     base = df if where is None else df.filter(where)
     agg = F.max(col) if which == "max" else F.min(col)
     target = base.agg(agg.alias("_t"))
-    # A one-row aggregate: broadcasting it is bounded by construction.
-    return base.join(F.broadcast(target), F.col(col) == F.col("_t")).drop("_t")
+    return attach_row(base, target).filter(F.col(col) == F.col("_t")).drop("_t")
+
+
+def _literal(value, data_type) -> Column:
+    """A typed literal Column for a Python value of ``data_type`` (nested arrays and structs included)."""
+    from pyspark.sql.types import ArrayType, StructType
+
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(data_type, ArrayType):
+        if len(value) == 0:
+            return F.array().cast(data_type)
+        return F.array(*[_literal(v, data_type.elementType) for v in value])
+    if isinstance(data_type, StructType):
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in data_type.fields])
+    return F.lit(value).cast(data_type)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table (a global aggregate) to every row of ``df``.
 
-    Written as a broadcast equi-join on a constant key: the broadcast side is a
-    single row by construction.
+    The single row is computed first and added as typed literals, so the plan
+    carries no join at all; only that bounded row passes through the driver.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    row = one_row.first()
+    cols = []
+    for field in one_row.schema.fields:
+        value = None if row is None else row[field.name]
+        cols.append(_literal(value, field.dataType).alias(field.name))
+    return df.select("*", *cols)

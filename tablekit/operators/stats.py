@@ -9,8 +9,9 @@ Design notes for large groups (one group may hold a third of all rows):
 * Densities and bootstrap resamples aggregate with map-side partial sums, so
   the shuffle carries one row per (group, grid point) or (group, replicate)
   per task.
-* Per-group statistics that are joined back to rows have one row per group
-  and are broadcast: that size is bounded by the number of groups.
+* Per-group statistics joined back to rows have one row per group; adaptive
+  execution broadcasts them when they are measured small and otherwise uses
+  a shuffled join, so nothing is broadcast on an unchecked size.
 """
 
 from __future__ import annotations
@@ -68,14 +69,14 @@ def box_stats(df: DataFrame, value: str, by=None) -> DataFrame:
         *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     rows = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    joined = rows.join(F.broadcast(q), by) if by else attach_row(rows, q)
+    joined = rows.join(q, by) if by else attach_row(rows, q)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("whisker_high"),
     )
-    with_w = joined.join(F.broadcast(whiskers), by) if by else attach_row(joined, whiskers)
+    with_w = joined.join(whiskers, by) if by else attach_row(joined, whiskers)
     with_outliers = with_w.groupBy(*by).agg(
         F.count_if((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high")))
         .alias("outliers"))
@@ -98,7 +99,7 @@ def kde_grid(df: DataFrame, value: str, by: Sequence[str], points: int = 100) ->
     stats = stats.filter((F.col("_n") >= 2) & (F.col("_sd") > 0)).withColumn(
         "_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = rows.join(F.broadcast(stats), by).select(
+    contrib = rows.join(stats, by).select(
         *by, "_v", "_n", "_h", "_lo", "_hi", F.explode(grid).alias("point"))
     x = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("point") / F.lit(points - 1)
     u = (x - F.col("_v")) / F.col("_h")

@@ -21,6 +21,7 @@ from tablekit.operators.experiments import (
     randomization_null,
     two_arm_summary,
 )
+from tablekit.operators.relational import attach_row
 from tablekit.session import new_run_dir
 from tablekit.sources.files import write_parquet
 from tablekit.sources.tables import read_table
@@ -56,8 +57,7 @@ def conversion_rates(cleaned: DataFrame) -> DataFrame:
         F.max(F.when(F.col("group") == "treatment", F.col("rate"))).alias("_rt"),
         F.max(F.when(F.col("group") == "control", F.col("rate"))).alias("_rc"),
     )
-    # ``summary`` has exactly one row, so the broadcast join is bounded.
-    return rows.withColumn("_k", F.lit(1)).join(F.broadcast(summary.withColumn("_k", F.lit(1))), "_k").select(
+    return attach_row(rows, summary).select(
         "group", F.col("users").cast("bigint").alias("users"),
         F.col("conversions").cast("bigint").alias("conversions"), "rate",
         (F.col("users") / F.col("_total")).alias("share"), (F.col("_rt") - F.col("_rc")).alias("diff"))
