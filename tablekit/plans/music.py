@@ -197,31 +197,32 @@ def play_log_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(log, condition_null="userId", condition_name="nulls_when_user_null")
 
 
-def level_changes(log: DataFrame) -> DataFrame:
+def level_changes(log: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Each subscription-level change of each user, in time order.
 
     Exact repeats are removed first.  The previous row is found in two steps so
-    that a very active user is not one window partition: rows are grouped by
-    user and day, ``lag`` runs inside each day, and each day's first row is
-    compared with the previous active day's last row, found on the small
-    per-(user, day) summary.
+    that a very active user is never one window partition: rows are grouped by
+    user and time bucket (one minute by default), ``lag`` runs inside each
+    bucket, and each bucket's first row is compared with the last row of the
+    user's previous active bucket, found on the small per-(user, bucket)
+    summary.
     """
     rows = (
         log.filter(F.col("userId").isNotNull())
         .select("userId", "ts", "sessionId", "itemInSession", "level").distinct()
-        .withColumn("_day", F.floor(F.col("ts") / 86_400_000))
+        .withColumn("_bucket", F.floor(F.col("ts") / bucket_ms))
     )
     order = ["ts", "sessionId", "itemInSession", "level"]
-    in_day = Window.partitionBy("userId", "_day").orderBy(*order)
-    rows = rows.withColumn("_prev", F.lag("level").over(in_day)).withColumn(
-        "_first", F.row_number().over(in_day) == 1)
-    day_last = rows.groupBy("userId", "_day").agg(
+    in_bucket = Window.partitionBy("userId", "_bucket").orderBy(*order)
+    rows = rows.withColumn("_prev", F.lag("level").over(in_bucket)).withColumn(
+        "_first", F.row_number().over(in_bucket) == 1)
+    bucket_last = rows.groupBy("userId", "_bucket").agg(
         F.max(F.struct(*order)).getField("level").alias("_last_level"))
-    prev_day = day_last.select(
-        "userId", "_day",
-        F.lag("_last_level").over(Window.partitionBy("userId").orderBy("_day")).alias("_prev_day_level"))
-    joined = rows.join(prev_day, ["userId", "_day"], "left")
-    prev = F.when(F.col("_first"), F.col("_prev_day_level")).otherwise(F.col("_prev"))
+    prev_bucket = bucket_last.select(
+        "userId", "_bucket",
+        F.lag("_last_level").over(Window.partitionBy("userId").orderBy("_bucket")).alias("_prev_bucket_level"))
+    joined = rows.join(prev_bucket, ["userId", "_bucket"], "left")
+    prev = F.when(F.col("_first"), F.col("_prev_bucket_level")).otherwise(F.col("_prev"))
     return (
         joined.withColumn("from_level", prev)
         .filter(F.col("from_level").isNotNull() & (F.col("from_level") != F.col("level")))
