@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.stats import normal_cdf
 from tablekit.operators.experiments import (
     arm_counts,
     clean_assignments,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablekit.functions.text import HREF_PATTERN, LINK_PATTERN, first_link_href, first_link_label
 from tablekit.operators.quality import shape

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablekit.functions.stats import safe_corr
 from tablekit.functions.time import from_epoch_ms, is_weekend
 from tablekit.operators.quality import null_profile
 from tablekit.operators.relational import count_distinct_rows, pick_row
