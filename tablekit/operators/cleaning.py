@@ -115,3 +115,10 @@ def multi_hot(df: DataFrame, col: str, vocabulary: Sequence[str], binary: bool =
         else:
             cols.append(F.size(F.filter(arr, lambda x: x == F.lit(v))).alias(v))
     return df.select("*", *cols)
+
+
+def flag_inconsistent(recorded, numerator, denominator, tol: float) -> Column:
+    """True where a recorded ratio differs from numerator / denominator by more than ``tol``,
+    or where the denominator is zero; null inputs give null."""
+    derived = F.try_divide(_col(numerator), _col(denominator))
+    return F.when(_col(denominator) == 0, F.lit(True)).otherwise(F.abs(derived - _col(recorded)) > F.lit(tol))

@@ -70,3 +70,8 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
         return cols
 
     return df.select(*walk(df.schema, ""))
+
+
+def array_to_columns(df: DataFrame, col: str, names: Sequence[str]) -> DataFrame:
+    """A fixed-length array column to named columns (missing positions give null)."""
+    return df.select("*", *[F.get(F.col(col), i).alias(n) for i, n in enumerate(names)])

@@ -229,3 +229,27 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").alias("n"),
                         F.col(f"r{k}").alias("r")) for k, (a, b) in enumerate(pairs)]
     return wide.select(F.inline(F.array(*structs)))
+
+
+def drop_collinear(df: DataFrame, features: Sequence[str], target: str, threshold: float = 0.9) -> list[str]:
+    """Features to keep after dropping one of each pair with |r| above ``threshold``.
+
+    Of a correlated pair the one less correlated with the target is dropped.
+    All correlations come from one aggregate; only the small r table reaches
+    the driver.
+    """
+    cols = list(features) + [target]
+    table = {(r.col_a, r.col_b): r.r for r in correlation_pairs(df, cols).collect()}
+
+    def r(a, b):
+        v = table.get((a, b), table.get((b, a)))
+        return 0.0 if v is None else abs(v)
+
+    dropped = set()
+    for i, a in enumerate(features):
+        for b in features[i + 1:]:
+            if a in dropped or b in dropped:
+                continue
+            if r(a, b) > threshold:
+                dropped.add(a if r(a, target) < r(b, target) else b)
+    return [f for f in features if f not in dropped]

@@ -125,3 +125,20 @@ def test_insert_if_absent_is_replay_safe(spark):
     assert stored == {1: "a", 2: "c"}
     out = sqlops.sql(spark, "SELECT count(*) AS n FROM {t}", t=spark.read.parquet(target)).first()
     assert out.n == 2
+
+
+def test_flag_inconsistent_and_array_columns(spark):
+    df = spark.createDataFrame([(2.0, 4.0, 2.0), (2.0, 5.0, 2.0), (1.0, 1.0, 0.0)], "rec double, num double, den double")
+    assert [r.f for r in df.select(cleaning.flag_inconsistent("rec", "num", "den", 0.1).alias("f")).collect()] == \
+        [False, True, True]
+    arr = spark.createDataFrame([([1.0, 2.0],)], "v array<double>")
+    r = reshape.array_to_columns(arr, "v", ["a", "b", "c"]).first()
+    assert (r.a, r.b, r.c) == (1.0, 2.0, None)
+
+
+def test_drop_collinear_keeps_the_better_predictor(spark):
+    from tablekit.operators.stats import drop_collinear
+    rows = [(float(i), float(i) * 2 + (i % 2) * 0.01, float((i * 7) % 5), float(i) + (i % 3)) for i in range(40)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double")
+    kept = drop_collinear(df, ["a", "b", "c"], "y", 0.9)
+    assert "c" in kept and len(kept) == 2
