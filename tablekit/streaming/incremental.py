@@ -1,13 +1,21 @@
 """Incremental load of the songplays fact from log files as they land.
 
 A file-source stream reads the landing folder with the declared log schema,
-a few files per micro-batch (in arrival order).  Each micro-batch is resolved
-against the catalog exactly as the full load does, and only play keys absent
-from the target are appended - the first arrival of a key wins and later rows
-never change it.  The stream's checkpoint records which files are done, so a
-stopped load resumes at the next batch; a batch that was written but not yet
-committed is replayed harmlessly because its keys are already present.
-No watermark is set: late rows are accepted, never dropped.
+a few files per micro-batch (in arrival order).  Plays pass a stateful
+``dropDuplicates`` on the play key (user, session, item): the state store
+remembers every key already loaded, so the first arrival of a key wins, a
+later row with that key never changes it, and a micro-batch costs work in
+proportion to its own size rather than to the stored table.  No watermark is
+set, so late rows are accepted and the key state is kept.  (On a cluster,
+set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider
+for large key sets.)
+
+Each micro-batch is resolved against the catalog exactly as the full load
+does and written to its own ``batch=<id>`` folder; surrogate keys are the
+batch id in the high bits and a dense in-batch sequence in the low bits.  A
+replayed batch (stopped after its write, before its commit) finds its folder
+complete and writes nothing, so a restart at any batch boundary neither loses
+nor repeats rows.
 """
 
 from __future__ import annotations
@@ -16,22 +24,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import add_sequence
+from tablekit.plans.music import PLAY_PAGE
 from tablekit.plans.warehouse import FACT_COLUMNS, PLAY_KEY, fact_candidates, one_play_per_key
 from tablekit.sources.schemas import schema_of
 from tablekit.sources.tables import read_if_exists
 
+FACT_SCHEMA = ("songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, song_id string, "
+               "artist_id string, session_id bigint, item_in_session int, location string, user_agent string")
+BATCH_ID_SHIFT = 32
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-def _append_new_plays(batch: DataFrame, catalog: DataFrame, target: str) -> None:
+
+def _write_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, target: str) -> None:
     spark = batch.sparkSession
+    out = f"{target}/batch={batch_id}"
+    if _is_complete(spark, out):
+        return
     chosen = one_play_per_key(fact_candidates(batch, catalog))
-    existing = read_if_exists(spark, target)
-    if existing is not None:
-        chosen = chosen.join(existing.select(*PLAY_KEY), PLAY_KEY, "left_anti")
-        last_id = existing.agg(F.max("songplay_id")).first()[0] or 0
-    else:
-        last_id = 0
-    numbered = add_sequence(chosen, ["start_time", *PLAY_KEY], name="songplay_id", start=last_id + 1)
-    numbered.select(*FACT_COLUMNS).write.mode("append").parquet(target)
+    numbered = add_sequence(chosen, ["start_time", *PLAY_KEY], name="_seq")
+    ids = (F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)) + F.col("_seq")
+    numbered.withColumn("songplay_id", ids).select(*FACT_COLUMNS).write.mode("append").parquet(out)
 
 
 def load_songplays_incrementally(spark: SparkSession, landing_dir: str, catalog: DataFrame,
@@ -45,8 +62,10 @@ def load_songplays_incrementally(spark: SparkSession, landing_dir: str, catalog:
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
+    new_plays = (stream.filter((F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull())
+                 .dropDuplicates(["userId", "sessionId", "itemInSession"]))
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: _append_new_plays(df, catalog, target))
+        new_plays.writeStream.foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, catalog, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -58,7 +77,3 @@ def load_songplays_incrementally(spark: SparkSession, landing_dir: str, catalog:
     if out is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return out.select(*FACT_COLUMNS)
-
-
-FACT_SCHEMA = ("songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, song_id string, "
-               "artist_id string, session_id bigint, item_in_session int, location string, user_agent string")
