@@ -4,8 +4,10 @@ Design notes for large groups (one group may hold a third of all rows):
 
 * Exact quantiles are computed from the table of distinct (group, value)
   counts, which partial aggregation builds map-side; a running count over
-  that table (a sorted, spillable window) locates the order statistics.  No
-  group's rows are ever held in one buffer.
+  that table locates the order statistics.  The running count is one sorted,
+  spillable window per group when the widest group is checked to be small,
+  and a range-partitioned, distributed prefix sum otherwise.  No group's rows
+  are ever held in one buffer.
 * Densities and bootstrap resamples aggregate with map-side partial sums, so
   the shuffle carries one row per (group, grid point) or (group, replicate)
   per task.
@@ -34,20 +36,67 @@ def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def running_counts(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
+    """Per group, the running total of ``count`` in ``value`` order, plus the group total.
+
+    The (group, value) rows are range-partitioned, so a group with very many
+    distinct values spans several partitions.  Running sums are taken inside
+    each partition, that table is written once (fixing partition ids), and
+    each partition's per-group subtotal is turned into an offset for the
+    partitions after it.  No window ever covers a whole large group.
+    """
+    from tablekit.session import materialize
+
+    spark = counts.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, *by, value).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    fixed = materialize(ranged.withColumn("_local", F.sum(count).over(local)))
+    sub = fixed.groupBy(*by, "_part").agg(F.sum(count).alias("_sub"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sub.select(*by, "_part", F.coalesce(F.sum("_sub").over(before), F.lit(0)).alias("_offset"),
+                         F.sum("_sub").over(Window.partitionBy(*by)).alias("_n"))
+    keys = [*by, "_part"]
+    # Group keys may be null; a null-safe equi-join still plans as a hash or sort-merge join.
+    joined = fixed.alias("f").join(offsets.alias("o"), _null_safe_cond(keys), "inner")
+    return joined.select(*[F.col(f"f.{k}").alias(k) for k in by], F.col(f"f.{value}").alias(value),
+                         (F.col("f._local") + F.col("o._offset")).alias("_cum"), F.col("o._n").alias("_n"))
+
+
+def _null_safe_cond(keys):
+    cond = None
+    for k in keys:
+        c = F.col(f"f.{k}").eqNullSafe(F.col(f"o.{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
-                    prefix: str = "q") -> DataFrame:
+                    prefix: str = "q", window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Linearly interpolated quantiles (as numpy's default) of ``value`` per group.
 
     For 1, 2, 4, 8: q(0.25) = 1.75, q(0.5) = 3.  Nulls are skipped.  Output: the
     group columns, ``n`` and one column per probability named ``{prefix}{i}``.
+    Work is on the distinct (group, value) counts.  Their running totals use
+    one sorted window per group while the largest group has at most
+    ``window_limit`` distinct values (checked first); beyond that the
+    distributed :func:`running_counts` takes over.
     """
     by = _names(by)
     counts = (df.filter(F.col(value).isNotNull()).groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("_c")))
-    w_run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*by)
-    ranked = counts.select(*by, F.col(value).cast("double").alias("_v"),
-                           F.sum("_c").over(w_run).alias("_cum"), F.sum("_c").over(w_all).alias("_n"))
+    widest = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= window_limit:
+        w_run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counts.select(*by, F.col(value).cast("double").alias("_v"),
+                               F.sum("_c").over(w_run).alias("_cum"),
+                               F.sum("_c").over(Window.partitionBy(*by)).alias("_n"))
+    else:
+        ranked = running_counts(counts, by, value, "_c").select(
+            *by, F.col(value).cast("double").alias("_v"), "_cum", "_n")
     aggs = [F.first("_n").alias("n")]
     for i, q in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(q))
@@ -67,7 +116,8 @@ def box_stats(df: DataFrame, value: str, by=None) -> DataFrame:
     by = _names(by)
     q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by).select(
         *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    # One row per group, used three times below: keep it rather than recompute the quantiles.
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1")).cache()
     rows = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
     joined = rows.join(q, by) if by else attach_row(rows, q)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")

@@ -62,3 +62,14 @@ def test_no_recommendation_was_already_read(spark, sf001):
     seen = reading.edges_of(reading.reads_table(spark, sf001)).select("email", "article_id")
     assert recs.join(seen, ["email", "article_id"]).count() == 0
     assert recs.groupBy("email").count().filter("count > 10").count() == 0
+
+
+@settings(max_examples=6, deadline=None)
+@given(values=st.lists(st.integers(-100, 100), min_size=1, max_size=40), groups=st.integers(1, 3))
+def test_distributed_running_counts_match_window_path(spark, values, groups):
+    df = spark.createDataFrame([(i % groups, float(v)) for i, v in enumerate(values)], "g int, v double")
+    a = sorted(map(tuple, exact_quantiles(df, "v", [0.1, 0.5, 0.75], "g").collect()))
+    b = sorted(map(tuple, exact_quantiles(df, "v", [0.1, 0.5, 0.75], "g", window_limit=0).collect()))
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2] and all(abs(p - q) < 1e-9 for p, q in zip(x[2:], y[2:]))
