@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablekit.llm.common import small_side, table
 from tablekit.llm.components import connected
@@ -22,6 +21,8 @@ BANDS, ROWS = 12, 4
 FACTORS = np.random.default_rng(5).integers(1 << 20, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 #: Bytes of lines that are hashed at once.
 AT_ONCE = 1 << 16
+#: Lines of a bucket that one task compares.
+PIECE = 2_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,63 +61,78 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def shingle_set(line: str) -> set[bytes]:
-    text = line.encode("utf-8", "replace").lower().ljust(SHINGLE, b"\0")
-    return {text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
+def shingle_set(line: bytes) -> np.ndarray:
+    """The distinct shingles of a line, each of its eight bytes as a number, in order."""
+    text = line.lower().ljust(SHINGLE, b"\0")
+    return np.unique(np.ndarray(len(text) - SHINGLE + 1, "<u8", text, strides=(1,)))
 
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pairs in batches:
-        same = []
-        for a, b in zip(pairs.pop("a_line"), pairs.pop("b_line")):
-            one, other = shingle_set(a), shingle_set(b)
-            shared = len(one & other)
-            same.append(shared >= SIMILARITY * (len(one) + len(other) - shared))
-        yield pairs.assign(same=same)
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether the exact Jaccard similarity of two shingle sets reaches the threshold."""
+    if min(len(one), len(other)) < SIMILARITY * max(len(one), len(other)):
+        return False
+    both = np.sort(np.concatenate([one, other]))
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared >= SIMILARITY * (len(one) + len(other) - shared)
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tie each line of a bucket to the leading lines that it is like; a line like none leads from then on.
+
+    Rows come sorted by bucket.  Only the leading lines are held.  A row without ``b`` stands for a leading line.
+    """
+    bucket, leaders = None, []
+    for batch in batches:
+        rows = []
+        for key, piece, doc_id, line_no, line in batch.itertuples(index=False):
+            if (key, piece) != bucket:
+                bucket, leaders = (key, piece), []
+            shingles = shingle_set(line)
+            like = [place for place, other in leaders if similar(shingles, other)]
+            rows += [(key, doc_id, line_no, *place) for place in like]
+            if not like:
+                leaders.append(((doc_id, line_no), shingles))
+                rows.append((key, doc_id, line_no, None, None))
+        out = pd.DataFrame(rows, columns=["key", "a_id", "a_no", "b_id", "b_no"])
+        yield out.astype({"b_no": "Int32"} | ({"b_id": "Int64"} if batch["doc_id"].dtype.kind == "i" else {}))
 
 
 def _links(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line places whose texts are similar, enough to tie each group together.
+    """Pairs (a, b) of places whose lines share a band and are similar.
 
-    In each bucket all lines are compared with the first one.  Those unlike it form a bucket of their own and
-    meet their first line in the next round, until none are left, so a large bucket never gives all its pairs.
+    Buckets of more than ``PIECE`` lines are compared in pieces first, and then the leading lines of all pieces.
     """
-    keyed = lines.select("place", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    waiting = materialize(keyed.join(small_side(shared), "key"))
-    wanted = small_side(waiting.select("place.*").distinct())
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    keyed = lines.select("place.*", F.explode("keys").alias("key"))
+    shared = small_side(keyed.groupBy("key").count().where("count > 1").select(
+        "key", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces")))
+    met = materialize(keyed.join(shared, "key"))
     texts = materialize(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .join(wanted, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-        .select(F.struct("doc_id", "line_no").alias("place"), "line"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = []
-    while not waiting.isEmpty():
-        tops = waiting.groupBy("key").agg(F.min("place").alias("b"))
-        members = materialize(waiting.join(tops, "key").where("place > b").select("key", F.col("place").alias("a"), "b"))
-        pairs = (
-            members.select("a", "b").distinct()
-            .join(texts.select(F.col("place").alias("a"), F.col("line").alias("a_line")), "a")
-            .join(texts.select(F.col("place").alias("b"), F.col("line").alias("b_line")), "b")
-        )
-        flat = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in "ab" for part in ("doc_id", "line_no")]
-        checked = materialize(
-            pairs.select(*flat, "a_line", "b_line")
-            .mapInPandas(_similar, f"a_doc_id {kind}, a_line_no int, b_doc_id {kind}, b_line_no int, same boolean")
-            .select(*[F.struct(F.col(f"{side}_doc_id").alias("doc_id"), F.col(f"{side}_line_no").alias("line_no")).alias(side)
-                      for side in "ab"], "same"))
-        found.append(checked.where("same").select("a", "b"))
-        unlike = checked.where(~F.col("same")).select("a", "b")
-        waiting = materialize(members.join(unlike, ["a", "b"]).select("key", F.col("a").alias("place")))
-    none = lines.select(F.col("place").alias("a"), F.col("place").alias("b")).limit(0)
-    return reduce(DataFrame.unionByName, found, none)
+        .join(small_side(met.select("doc_id", "line_no").distinct()), ["doc_id", "line_no"])
+        .dropDuplicates(["doc_id", "line_no"]).withColumn("line", F.col("line").cast("binary")))
+
+    def compared(rows: DataFrame, piece: Column) -> DataFrame:
+        return materialize(
+            rows.join(texts, ["doc_id", "line_no"]).select("key", piece.alias("piece"), "doc_id", "line_no", "line")
+            .repartition("key", "piece").sortWithinPartitions("key", "piece", "doc_id", "line_no")
+            .mapInPandas(_compare, f"key long, a_id {kind}, a_no int, b_id {kind}, b_no int"))
+
+    first = compared(met, F.pmod(F.xxhash64("doc_id", "line_no"), F.col("pieces")))
+    wide = shared.where("pieces > 1").select("key")
+    leading = first.where("b_no IS NULL").join(small_side(wide), "key").select(
+        "key", F.col("a_id").alias("doc_id"), F.col("a_no").alias("line_no"))
+    found = first.unionByName(compared(leading, F.lit(0))).where("b_no IS NOT NULL")
+    return found.select(*[F.struct(F.col(f"{side}_id").alias("doc_id"), F.col(f"{side}_no").alias("line_no")).alias(side)
+                          for side in "ab"])
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with each group of equal or similar lines kept in one place: its first by id and line.
 
     Lines are similar at a Jaccard similarity of 0.8 or more over shingles of eight characters, and groups hang
-    together by such pairs.  Blank lines stay.  All columns of ``docs`` are returned, with the shorter text in
+    together by such pairs.  In each band a line is compared with the leading lines of its bucket, not with those
+    that follow them, so a bucket never gives all its pairs.  Blank lines stay.  All columns of ``docs`` are returned, with the shorter text in
     ``text_col``; a document may end up with an empty text, and a null text stays null.  Rows that repeat an id
     lose the same lines.  An empty table gives no rows.
     """
