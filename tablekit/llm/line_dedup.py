@@ -57,7 +57,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     places.append((doc_id, line_no, hashlib.blake2b(line, digest_size=16).digest()))
                     lines.append(line.lower())
         out = pd.DataFrame(places, columns=["doc_id", "line_no", "digest"])
-        out["keys"] = list(signatures(lines).view(np.int64))
+        out["keys"] = pd.Series(list(signatures(lines).view(np.int64)), dtype=object)
         yield out
 
 
