@@ -156,7 +156,7 @@ def randomization_null(spark, n_t: int, n_c: int, p: float, replicates: int, see
         for pdf in batches:
             out = np.empty(len(pdf))
             for i, rep in enumerate(pdf["id"].to_numpy()):
-                rng = np.random.Generator(np.random.Philox(key=seed, counter=[int(rep), 0, 0, 0]))
+                rng = np.random.Generator(np.random.Philox(key=[seed, int(rep)]))
                 out[i] = rng.binomial(n_t, p) / n_t - rng.binomial(n_c, p) / n_c
             yield pd.DataFrame({"replicate": pdf["id"], "diff": out})
 

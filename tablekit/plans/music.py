@@ -84,7 +84,7 @@ def song_listener_table(log: DataFrame) -> DataFrame:
 def song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed table: listeners of a song title."""
     table = song_listener_table(read_table(spark, data_dir, "play_log"))
-    return write_clustered(table, new_run_dir(spark, "song_listeners"), ["song"], ["user_id"])
+    return write_clustered(table, new_run_dir(spark, "song_listeners"), ["song", "user_id"], [])
 
 
 CONSOLIDATED_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length",
