@@ -94,9 +94,16 @@ def ab_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_randomization_test(spark: SparkSession, data_dir: str, replicates: int = 10_000,
                           seed: int = 42) -> DataFrame:
-    """Null distribution of the rate difference from binomial draws at the pooled rate."""
+    """Null distribution of the rate difference from binomial draws at the pooled rate.
+
+    With an arm missing there is nothing to compare: no replicates, and nulls for the rest.
+    """
     counts = ztest(ab_clean_assignments(spark, data_dir)).first()
     n_t, x_t, n_c, x_c = counts.n_t, counts.x_t, counts.n_c, counts.x_c
+    if not n_t or not n_c:
+        return spark.range(1).select(
+            F.lit(None).cast("double").alias("observed"), F.lit(0).cast("bigint").alias("replicates"),
+            F.lit(None).cast("double").alias("null_sd"), F.lit(None).cast("double").alias("p_value"))
     observed = x_t / n_t - x_c / n_c
     pooled = (x_t + x_c) / (n_t + n_c)
     sims = randomization_null(spark, n_t, n_c, pooled, replicates, seed)
@@ -107,8 +114,9 @@ def ab_randomization_test(spark: SparkSession, data_dir: str, replicates: int =
 
 
 def _logit_frame(spark: SparkSession, table: pd.DataFrame) -> DataFrame:
+    rows = [tuple(None if pd.isna(v) else v for v in row) for row in table.itertuples(index=False, name=None)]
     return spark.createDataFrame(
-        table, "term string, coef double, std_err double, z double, p_value double, ci_low double, ci_high double")
+        rows, "term string, coef double, std_err double, z double, p_value double, ci_low double, ci_high double")
 
 
 def treatment_logit(cleaned: DataFrame) -> pd.DataFrame:

@@ -157,12 +157,17 @@ def _indexed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def svd_reconstruction_curve(spark: SparkSession, data_dir: str, ranks=SVD_RANKS) -> DataFrame:
-    """Errors of the rank-k SVD estimate of the 0/1 reader-article matrix, for k = 10, 30, ..."""
+    """Errors of the rank-k SVD estimate of the 0/1 reader-article matrix, for k = 10, 30, ...
+
+    Ranks above the number of readers or articles are left out.
+    """
     edges = edges_of(reads_table(spark, data_dir)).select("email", "article_id")
     items, rows = _indexed(edges)
     rows = rows.cache()
     n_users, n_items = rows.count(), items.count()
     ks = [k for k in ranks if k <= min(n_users, n_items)]
+    if not ks:
+        return spark.createDataFrame([], "k int, errors bigint, cells bigint, accuracy double")
     _, v = item_factors(rows, n_items, max(ks))
     errs = reconstruction_errors(rows, v, ks, n_items)
     cells = n_users * n_items
@@ -190,6 +195,9 @@ def holdout_error_curve(spark: SparkSession, data_dir: str, ranks=SVD_RANKS) ->
     mask = np.zeros(n_items, dtype=bool)
     mask[common_items] = True
     ks = [k for k in ranks if k <= min(n_users, n_items)]
+    if not ks:
+        return spark.createDataFrame([], "k int, train_errors bigint, train_cells bigint, train_accuracy double, "
+                                         "test_errors bigint, test_cells bigint, test_accuracy double")
     _, v = item_factors(rows, n_items, max(ks))
     errs = reconstruction_errors(rows, v, ks, n_items, test_items="test_items", test_mask=mask)
     train_cells = n_users * n_items
