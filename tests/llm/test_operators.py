@@ -125,3 +125,38 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_language_model_beats_word_frequencies(spark, sf001):
     total = language_model.document_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > 0.95 * total[1]
+
+
+def _drifting_lines(n: int) -> list[str]:
+    """Made-up lines in chains: each differs from the one before in a few characters, ends of a chain are not alike."""
+    rng, out = np.random.default_rng(1), []
+    for _ in range(n // 12):
+        letters = rng.integers(97, 123, 120)
+        for _ in range(12):
+            letters[(at := rng.integers(0, 114)):at + 3] = rng.integers(97, 123, 3)
+            out.append(letters.astype(np.uint8).tobytes().decode())
+    return list(rng.permutation(out))
+
+
+def test_a_bucket_ties_together_all_similar_lines():
+    lines = _drifting_lines(120)
+    sets = [line_dedup.shingle_set(line.encode()) for line in lines]
+    bucket, ties = line_dedup.Bucket(), []
+    for i, shingles in enumerate(sets):
+        ties += [(i, j) for j, in bucket.add((i,), shingles)]
+
+    def groups(links):
+        label = np.arange(len(lines))
+        simhash.merge(label, *np.array(links).T)
+        return list(label)
+
+    brute = [(i, j) for i in range(len(sets)) for j in range(i) if line_dedup.similarity(sets[i], sets[j], 0.0) >= 0.8]
+    assert len(ties) < len(brute) and groups(ties) == groups(brute)
+
+
+def test_wide_buckets_give_the_same_lines(spark, monkeypatch):
+    rows = [(i, line) for i, line in enumerate(_drifting_lines(240))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted(line_dedup.dedup_lines(docs).collect())
+    monkeypatch.setattr(line_dedup, "PIECE", 2)
+    assert sorted(line_dedup.dedup_lines(docs).collect()) == want
