@@ -161,17 +161,19 @@ def _outsiders(rows: DataFrame, links: DataFrame) -> DataFrame:
     Each bucket is a grid of its own pieces by pieces of its outsiders; buckets that hang together as a whole go.
     """
     place = F.struct("doc_id", "line_no")
-    grouped = materialize(rows.withColumn("place", place).join(connected(links).withColumnRenamed("node", "place"), "place", "left")
+    groups = connected(links).withColumnRenamed("node", "place")
+    grouped = materialize(rows.withColumn("place", place).join(groups, "place", "left")
                           .withColumn("group", F.coalesce("component", "place")).drop("place", "component"))
     largest = grouped.groupBy("key", "group").count().groupBy("key").agg(
-        F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("n")).where("n > main.count")
-    across = F.ceil((F.col("n") - F.col("main.count")) / PIECE).cast("int")
+        F.max(F.struct("count", "group")).alias("most"), F.sum("count").alias("n")).where("n > most.count")
+    pieces = F.ceil((F.col("n") - F.col("most.count")) / PIECE).cast("int")
+    apart = small_side(largest.select("key", F.col("most.group").alias("main"), pieces.alias("across")))
     mixed = F.xxhash64("doc_id", "line_no")
     own, other = F.pmod(mixed, F.col("pieces")), F.pmod(mixed, F.col("across"))
     row = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda j: own * F.col("across") + j)
     column = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda i: i * F.col("across") + other)
     return (
-        grouped.join(small_side(largest.select("key", "main.group", across.alias("across")).withColumnRenamed("group", "main")), "key")
+        grouped.join(apart, "key")
         .select("key", "doc_id", "line_no", F.explode(
             F.when(F.col("group") == F.col("main"), row).otherwise(F.array_union(row, column))).alias("piece"))
     )
@@ -181,12 +183,16 @@ def _links(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of places that tie together all similar lines that share a band.
 
     Buckets of more than ``PIECE`` lines are compared in pieces first, then the leading lines of all pieces, and last
-    every line that is still outside its bucket's largest group with all other lines of the bucket.
+    every line that is still outside its bucket's largest group with all other lines of the bucket.  Of buckets with the
+    same lines, as similar lines share several, one is compared.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = lines.select("place.*", "size", F.explode("keys").alias("key"))
-    shared = small_side(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("size")).where("count > 1")
-                        .select("key", F.ceil(F.greatest(F.col("count") / PIECE, F.col("size") / PIECE_BYTES)).cast("int").alias("pieces")))
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id", "line_no")).alias(f"members_{seed}") for seed in (1, 2)]
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("size"), *members)
+    pieces = F.ceil(F.greatest(F.col("count") / PIECE, F.col("size") / PIECE_BYTES)).cast("int")
+    shared = small_side(buckets.where("count > 1").groupBy("members_1", "members_2", "count", "size")
+                        .agg(F.min("key").alias("key")).select("key", pieces.alias("pieces")))
     met = materialize(keyed.drop("size").join(shared, "key"))
     texts = materialize(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
