@@ -71,6 +71,28 @@ def listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(cleaned(spark, data_dir), new_run_dir(spark, "listings_clean"))
 
 
+def listing_municipality_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and exact median monthly rent of every municipality, over the raw rows.
+
+    Rents are counted per distinct value first, so a municipality with most of the rows is no bottleneck.
+    """
+    rows = read_table(spark, data_dir, "listings").select(
+        "municipality", F.nullif(monthly_rent().cast("double"), F.lit(float("nan"))).alias("rent"))
+    counts = rows.groupBy("municipality").agg(F.count(F.lit(1)).alias("listings"))
+    medians = exact_quantiles(rows, "rent", [0.5], by=["municipality"]).select(F.col("municipality").alias("place"), "q0")
+    return counts.join(medians, F.col("municipality").eqNullSafe(F.col("place")), "left").select(
+        "municipality", "listings", F.col("q0").alias("median_rent"))
+
+
+LISTING_MUNICIPALITY_SKEW_SQL = """
+SELECT municipality, count(*) AS listings, median(month) FILTER (NOT isnan(month)) AS median_rent
+FROM (SELECT municipality,
+             CAST(CASE WHEN lower(trim(rent_period)) = 'per year' THEN rent / 12 ELSE rent END AS DOUBLE) AS month
+      FROM listings)
+GROUP BY municipality
+"""
+
+
 def rent_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and mean rent for every (home type, energy label) cell, with a support tier."""
     rows = cleaned(spark, data_dir).withColumn(

@@ -8,6 +8,7 @@ from tablekit.plans import listings as ls
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
+    (ls.listing_municipality_skew, ls.LISTING_MUNICIPALITY_SKEW_SQL),
     (ls.listings_clean, ls.LISTINGS_CLEAN_SQL),
     (ls.rent_pivot, ls.RENT_PIVOT_SQL),
     (ls.rent_box_stats, ls.RENT_BOX_STATS_SQL),
