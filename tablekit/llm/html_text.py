@@ -120,13 +120,13 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each text block and subtree around it, with the page's longest block as its signature."""
+    """A row for each text block and subtree around it, with a hash of the page's whole text as its signature."""
     for pages in batches:
         rows = []
         for page_id, host, page in pages.itertuples(index=False):
             texts, marks = page_blocks(page or "")
             if any(marks):
-                signature = xxhash.xxh64_intdigest(max(texts, key=len).encode("utf-8", "replace")) >> 1
+                signature = xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "replace")) >> 1
                 rows += [(page_id, host, signature, i, mark) for i, around in enumerate(marks) for mark in around]
         yield pd.DataFrame(rows, columns=["page_id", "host", "signature", "block", "mark"])
 
@@ -142,7 +142,7 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
 
     Elements that their tag, role, class or id marks as furniture go first.  Of the rest, subtrees are counted
     per host over all pages, and those that stand on ``template_pages`` or more of its pages are deleted.  Copies
-    of a page, known by an equal longest block, count as one, so a text does not go for being copied.
+    of a page, known by an equal text, count as one, so a text does not go for being copied.
 
     Blocks are joined by a line end in page order, with single spaces inside.  Null html counts as empty and gives
     an empty text, unclosed and stray tags are tolerated, a page without a url belongs to a nameless host, and

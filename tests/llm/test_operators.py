@@ -117,6 +117,13 @@ def test_page_furniture_goes(spark):
     assert texts[20] == "" and texts[21] == "Join us\nStory 1 & more text\nend1"
 
 
+def test_long_notices_on_all_pages_go(spark):
+    notice = "All views on this site are those of their authors and of nobody else. " * 3
+    rows = [(i, "http://a.example/x", f"<body><div>{notice}</div><p>Story {i}</p></body>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in html_text.main_text(pages).collect()} == {f"Story {i}" for i in range(12)}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
