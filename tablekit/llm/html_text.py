@@ -25,6 +25,7 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|signup|sidebar|"
     r"menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|respond|related|share|sharing|social|popup|modal)"
     r"(?:$|[\s_-])", re.I)
+COMMENT = re.compile(r"(?:^|\s)(?:div-)?comment(?:-body|-\d+)?(?:$|\s)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe template svg".split())
@@ -42,21 +43,29 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
 
     If there is an ``article`` or ``main`` with text, only what is inside it stays.  Subtrees are hashes of their
     markup.  Inside an article, paragraphs and other text elements are no template even if they recur.
+
+    An element that only its class or id names as furniture stays if it holds an article or most of the page's text.
     """
-    blocks: list[tuple[str, bool, list[int]]] = []
-    stack: list[tuple[str, int, int, bool]] = []  # tag, where it starts, blocks before it, whether it is dropped
-    text: list[str] = []
-    at = inside = dropped = 0
+    blocks: list[tuple[list[tuple[str, int]], bool, list[int]]] = []  # pieces of text, each with its doubtful element
+    stack: list[tuple[str, int, int, bool, int]] = []  # tag, start, blocks before it, whether it is dropped, doubt around it
+    text: list[tuple[str, int]] = []
+    doubtful: list[list[int]] = [[-1, 0, 0]]  # the element around it, its characters, articles in it; first the page
+    at = inside = dropped = doubt = 0
+
+    def add(piece: str) -> None:
+        text.append((piece, doubt))
+        doubtful[doubt][1] += len(piece.strip())
 
     def flush() -> None:
-        if text and (words := " ".join(html.unescape("".join(text)).split())):
-            blocks.append((words, inside > 0, []))
-        text.clear()
+        nonlocal text
+        if any(piece and not piece.isspace() for piece, _ in text):
+            blocks.append((text, inside > 0, []))
+        text = []
 
     def close(depth: int, end: int) -> None:
-        nonlocal inside, dropped
+        nonlocal inside, dropped, doubt
         while len(stack) > depth:
-            tag, start, before, gone = stack.pop()
+            tag, start, before, gone, around = stack.pop()
             if tag in BLOCK:
                 flush()
             if tag in COUNTED and len(blocks) > before and not (inside and tag in TEXT):
@@ -65,6 +74,7 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
                     block[2].append(mark)
             inside -= tag in MAIN
             dropped -= gone
+            doubt = around
 
     def depth_of(tags: frozenset[str], until: frozenset[str]) -> int | None:
         for i in reversed(range(len(stack))):
@@ -76,7 +86,7 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
 
     while found := TAG.search(page, at):
         if not dropped:
-            text.append(page[at:found.start()])
+            add(page[at:found.start()])
         start, at = found.span()
         closing, tag = found[1], (found[2] or "").lower()
         if not tag:
@@ -98,25 +108,39 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
                 close(depth, start)
             flush()
         elif tag in ("br", "td", "th", "option") and not dropped:
-            text.append(" ")
+            add(" ")
         if tag in VOID or found[3].endswith("/") and tag not in BLOCK:
             continue
         attributes = found[3]
         gone = tag in DROPPED or tag == "header" and not inside
+        around, named = doubt, None
         if attributes and not gone and tag not in ("html", "body", *MAIN):
-            gone = bool(HIDDEN.search(attributes) or any(FURNITURE.search(a or b or c) for a, b, c in NAMES.findall(attributes)))
+            gone, named = bool(HIDDEN.search(attributes)), FURNITURE
         elif attributes and tag == "article":
-            gone = any("comment" in (a or b or c).lower() for a, b, c in NAMES.findall(attributes))
-        stack.append((tag, start, len(blocks), gone))
+            named = COMMENT
+        if not dropped and not gone:
+            doubtful[doubt][2] += tag in MAIN
+            if named and any(named.search(a or b or c) for a, b, c in NAMES.findall(attributes)):
+                doubtful.append([doubt, 0, 0])
+                doubt = len(doubtful) - 1
+        stack.append((tag, start, len(blocks), gone, around))
         inside += tag in MAIN
         dropped += gone
     if not dropped:
-        text.append(page[at:])
+        add(page[at:])
     close(0, len(page))
     flush()
-    if any(main for _, main, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
-    return [b[0] for b in blocks], [b[2] for b in blocks]
+    for around, size, articles in reversed(doubtful[1:]):
+        doubtful[around][1] += size
+        doubtful[around][2] += articles
+    stays = [True]
+    for around, size, articles in doubtful[1:]:
+        stays.append(stays[around] and (articles > 0 or 2 * size > doubtful[0][1]))
+    found_text = [(" ".join(html.unescape("".join([piece for piece, i in pieces if stays[i]])).split()), main, marks)
+                  for pieces, main, marks in blocks]
+    only_main = any(words and main for words, main, _ in found_text)
+    kept = [(words, marks) for words, main, marks in found_text if words and (main or not only_main)]
+    return [words for words, _ in kept], [marks for _, marks in kept]
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,7 +164,8 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, url, text, n_chars): the text of each page without menus, notices, adverts and other furniture.
 
-    Elements that their tag, role, class or id marks as furniture go first.  Of the rest, subtrees are counted
+    Elements that their tag, role, class or id marks as furniture go first; a class or id is not enough for one
+    that holds an article or most of the text.  Of the rest, subtrees are counted
     per host over all pages, and those that stand on ``template_pages`` or more of its pages are deleted.  Copies
     of a page, known by an equal text, count as one, so a text does not go for being copied.
 

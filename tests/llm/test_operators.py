@@ -124,6 +124,16 @@ def test_long_notices_on_all_pages_go(spark):
     assert {r.text for r in html_text.main_text(pages).collect()} == {f"Story {i}" for i in range(12)}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'><p>A long story</p><div class='sidebar'>Links</div></div>",
+    "<div class='post comments-open'><article class='post comments-open'><p>A long story</p></article></div><p>Other text on the page</p>",
+    "<p>A long <span class='share'>Share</span> story</p>",
+    "<main><p>A long story</p><article class='comment'>Nice</article></main>",
+])
+def test_class_words_do_not_drop_the_story(page):
+    assert html_text.page_blocks(page)[0] == ["A long story"]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
