@@ -6,10 +6,11 @@ network gives the first; the second, and the unigram baseline, come from word co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablekit.llm.common import ascii_lower, table, words_of
@@ -24,9 +25,9 @@ SMOOTHING = 0.1
 HIDDEN = 24
 #: Words over which errors are propagated back, and over which a task scores texts before it goes on.
 WINDOW = 24
-#: Training documents (on average) and words taken from each.
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 1_500, 400
 LANES, EPOCHS = 64, 3
+#: Training words (on average) of each copy of the network, and how often an epoch averages the copies.
+COPY_WORDS, AVERAGED = 2_000_000, 4
 #: Texts that are scored side by side.
 SIDE_BY_SIDE = 1024
 END = "\n"  # stands for the end of a text: no word holds white space
@@ -77,6 +78,7 @@ class RecurrentNetwork:
         grads["out"], grads["out_bias"] = states.T @ error, error.sum(axis=0)
         outer = (error @ w["out"].T).reshape(steps, lanes, HIDDEN)
         back = np.zeros_like(state)
+        to_inputs = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
         for t in reversed(range(steps)):
             before, update, reset, candidate, _ = trail[t]
             back = back + outer[t]
@@ -86,27 +88,39 @@ class RecurrentNetwork:
                                        through * before * reset * (1 - reset)], axis=1)
             grads["candidate"] += (reset * before).T @ to_candidate
             grads["gates"] += before.T @ to_gates
-            np.add.at(grads["inputs"], classes[t], np.concatenate([to_gates, to_candidate], axis=1))
+            to_inputs[t] = np.concatenate([to_gates, to_candidate], axis=1)
             back = (back * (1 - update) + through * reset + to_gates @ w["gates"].T) * (classes[t] != end)[:, None]
+        order = np.argsort(classes[:-1], axis=None, kind="stable")
+        used, first = np.unique(classes[:-1].ravel()[order], return_index=True)
+        grads["inputs"][used] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], first)
         return grads, state
 
-    def train(self, words: np.ndarray, end: int, rate: float = 0.01) -> None:
-        """Truncated backpropagation with Adam over one long row of classes, in which ``end`` closes each text."""
+    def train(self, words: np.ndarray, end: int, done: float, share: float, rate: float = 0.01) -> None:
+        """Truncated backpropagation with Adam, once over a long row of classes, in which ``end`` closes each text.
+
+        ``done`` is the part of all training that came before, and ``share`` the part that this call is.
+        """
         lanes = max(1, min(LANES, len(words) // (2 * WINDOW)))
-        stream = words[: len(words) // lanes * lanes].reshape(lanes, -1).T
+        stream = np.append(words, np.full(-len(words) % lanes, end, words.dtype)).reshape(lanes, -1).T
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step, total = 0, EPOCHS * max(1, len(stream) // WINDOW)
-        for _ in range(EPOCHS):
-            state = np.zeros((lanes, HIDDEN), np.float32)
-            for start in range(0, len(stream) - 1, WINDOW):
-                step += 1
-                grads, state = self.gradients(stream[start:start + WINDOW + 1], state, end)
-                for k, g in grads.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.001 * (g * g - second[k])
-                    scale = rate * (1.05 - step / total) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
-                    self.weights[k] -= (scale * first[k] / (1 - 0.9**step)).astype(np.float32)
+        state = np.zeros((lanes, HIDDEN), np.float32)
+        for step, start in enumerate(range(0, len(stream) - 1, WINDOW), 1):
+            grads, state = self.gradients(stream[start:start + WINDOW + 1], state, end)
+            left = 1.05 - done - share * start / len(stream)
+            for k, g in grads.items():
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.001 * (g * g - second[k])
+                scale = rate * left / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
+                self.weights[k] -= (scale * first[k] / (1 - 0.9**step)).astype(np.float32)
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        self.weights = {k: part.reshape(w.shape).astype(np.float32)
+                        for (k, w), part in zip(self.weights.items(), np.split(values, ends))}
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """Log10 chance of each row of classes (closed by ``end``), windows of all texts side by side."""
@@ -177,13 +191,69 @@ def word_chances(docs: DataFrame) -> tuple[DataFrame, Classes, int]:
                          F.log10(count / F.get(mass, F.col("class"))).alias("inside")), classes, total
 
 
+def _learner(now: Broadcast, classes: Broadcast) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Trains a copy of the network on its part of the texts; returns its weights times its words."""
+    def learned(part: pd.DataFrame) -> pd.DataFrame:
+        network, done, share = now.value
+        words = np.frombuffer(b"".join(part.sort_values("doc_id")["words"]), np.int16)
+        own = RecurrentNetwork(classes.value.count)
+        own.set_flat(network.flat())
+        own.train(words, classes.value.end, done, share)
+        weights = own.flat().astype(float)
+        return pd.DataFrame({"place": np.arange(len(weights)), "weight": weights * len(words), "words": len(words)})
+
+    return learned
+
+
+def fit_network(training: DataFrame, classes: Classes, total: int) -> RecurrentNetwork:
+    """A network trained on the whole texts of all (doc_id, text) rows, which hold ``total`` words.
+
+    Copies of the network learn from a part of the documents each, and go on from the mean of their weights.
+    """
+    copies = max(1, round(total / COPY_WORDS))
+    rounds = AVERAGED if copies > 1 else 1
+    context = training.sparkSession.sparkContext
+    network, shared = RecurrentNetwork(classes.count), context.broadcast(classes)
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of, end = shared.value.of, shared.value.end
+        known: dict[bytes, int] = {}
+        for batch in batches:
+            rows = []
+            for text in batch.pop("text"):
+                words = text.lower().split()
+                found = list(map(known.get, words))
+                for i in [i for i, f in enumerate(found) if f is None]:
+                    found[i] = of(words[i])
+                    if len(known) < KNOWN_WORDS:
+                        known[words[i]] = found[i]
+                rows.append(np.array([*found, end], np.int16).tobytes())
+            yield batch.assign(words=rows)
+
+    kind = training.schema["doc_id"].dataType.simpleString()
+    dealt = F.floor(uniform(F.lit(3), F.col("doc_id")) * copies * rounds).cast("int")
+    texts = materialize(
+        training.select("doc_id", dealt.alias("part"), F.col("text").cast("binary").alias("text"))
+        .mapInPandas(encoded, f"doc_id {kind}, part int, words binary"))
+    for i in range(EPOCHS * rounds):
+        now = context.broadcast((network, i / (EPOCHS * rounds), 1 / (EPOCHS * rounds)))
+
+        mean = (
+            texts.where(F.col("part") % rounds == i % rounds).groupBy("part")
+            .applyInPandas(_learner(now, shared), "place int, weight double, words long")
+            .groupBy("place").agg((F.sum("weight") / F.sum("words")).alias("weight")).toPandas()
+        )
+        if len(mean):
+            network.set_flat(mean.sort_values("place")["weight"].to_numpy())
+    return network
+
+
 def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document, by its whole text.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of smoothed word frequencies.
-    Tokens are words between white space, with A-Z in lower case, and one end per text.  Counts cover all rows
-    where ``learned`` holds; the network trains on a bounded sample of them (``SAMPLE_DOCUMENTS``, ``SAMPLE_WORDS``)
-    and carries its state through the whole text when scoring.  Null texts count as empty and have one token.
+    Tokens are words between white space, with A-Z in lower case, and one end per text.  Counts and
+    network learn from the whole texts of all rows where ``learned`` holds.  Null texts count as empty and have one token.
     Rows that repeat an id are added up.  An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
@@ -191,14 +261,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     chances, classes, total = word_chances(rows)
     known = {r["word"].encode(): (r["base"], r["inside"]) for r in
              chances.where("n > 0").orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toLocalIterator()}
-    network = RecurrentNetwork(classes.count)
-    training = rows.where("learned")
-    share = SAMPLE_DOCUMENTS / max(training.count(), 1)
-    sample = training.where(uniform(F.lit(3), F.col("doc_id")) < share).select(
-        "doc_id", F.array_join(F.slice(words_of(ascii_lower(F.col("text"))), 1, SAMPLE_WORDS), " ").alias("text")).toPandas()
-    stream = [classes.of(w) for text in sample.sort_values("doc_id")["text"] for w in [*text.encode().split(), END.encode()]]
-    if len(stream) > 1:
-        network.train(np.array(stream), classes.end)
+    network = fit_network(rows.where("learned"), classes, total)
     shared = docs.sparkSession.sparkContext.broadcast((network, classes, known))
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

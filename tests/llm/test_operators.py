@@ -177,3 +177,10 @@ def test_wide_buckets_give_the_same_lines(spark, monkeypatch):
     want = sorted(line_dedup.dedup_lines(docs).collect())
     monkeypatch.setattr(line_dedup, "PIECE", 2)
     assert sorted(line_dedup.dedup_lines(docs).collect()) == want
+
+
+def test_network_learns_from_whole_texts(spark):
+    rows = [(i, "start " * 400 + "left right " * 100) for i in range(200)] + [(1000, "left right " * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert scores[1000].score > 0.8 * scores[1000].base_score
