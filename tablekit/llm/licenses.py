@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -13,9 +14,7 @@ KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -27,9 +26,7 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
@@ -55,9 +52,22 @@ THIS SOFTWARE."""),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 ]
+#: Full texts, from the first line that is the same in all editions to the last.
+KNOWN_TEXTS += [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in sorted(
+    files("tablekit.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name) if file.name.endswith(".txt")]
+
+#: Headings under which a licence is still the whole document.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+#: Letters at the start of a line by which texts of several lines are looked up.
+OPENING = 8
 
 #: Every known text holds one of these, in any case; texts without them need no digest.
-MARKS = ("licen", "public domain", "permission")
+MARKS = ("licen", "public domain", "permission", "redistribution")
 
 #: Spellings with one meaning, as (pattern, standard form), applied to lower-cased text.
 SAME_MEANING = [
@@ -65,7 +75,7 @@ SAME_MEANING = [
     (r"\bsub-?licen[cs]", "sublicens"),
     (r"\bnon[- ]?infringement\b", "noninfringement"),
     (r"\bmerchantibility\b", "merchantability"),
-    (r"\bcopyright owner", "copyright holder"),
+    (r"\bcopyright (owner|holder)s?\b", "copyright holder"),
     (r"\bversion (?=\d)|\bv\.? ?(?=\d)", ""),
     (r"&", " and "),
 ]
@@ -80,9 +90,14 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def flat(lines: Column) -> Column:
+    """Canonical text with line ends and other gaps turned into single spaces."""
+    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+
+
 def digest(lines: Column) -> Column:
-    """SHA-256 of canonical text with line ends and other gaps turned into single spaces."""
-    return F.sha2(F.trim(F.regexp_replace(lines, r"\s+", " ")), 256)
+    """SHA-256 of flat canonical text."""
+    return F.sha2(flat(lines), 256)
 
 
 def marked(text: Column) -> Column:
@@ -102,18 +117,49 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFram
     )
 
 
+def _inside(docs: DataFrame, known: list[tuple[str, str]], whole: DataFrame) -> DataFrame:
+    """(doc_id, line_no, license) of texts of several lines that start at a line of a longer (doc_id, text)."""
+    known = [(k, t) for k, t in known if "\n" in t.strip()]
+    if not known:
+        return docs.select("doc_id", F.lit(1).alias("line_no"), F.lit("").alias("license")).limit(0)
+    listed = F.explode(F.array(*[F.struct(F.lit(k).alias("license"), F.lit(t).alias("text")) for k, t in known]))
+    texts = docs.sparkSession.range(1).select(listed.alias("known")).select(
+        "known.license", flat(canonical(F.col("known.text"))).alias("text")).select(
+        "license", F.left("text", F.lit(OPENING)).alias("opening"), F.length("text").alias("size"), F.sha2("text", 256).alias("digest"))
+    rows = texts.distinct().collect()
+    openings = F.array(*[F.lit(o) for o in sorted({r.opening for r in rows})])
+    entire = F.array(*[F.lit(r.digest) for r in whole.select("digest").collect()])
+    starts = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.array_contains(
+        openings, F.left(F.ltrim(F.get("lines", i - 1)), F.lit(OPENING))))
+    found = F.filter(F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in texts.columns]) for r in rows]), lambda k: (
+        F.startswith(F.col("rest"), k["opening"])
+        & F.substring(F.col("rest"), k["size"] + 1, F.lit(1)).isin("", " ")
+        & (F.sha2(F.left(F.col("rest"), k["size"]), 256) == k["digest"])))
+    return (
+        docs.select("doc_id", canonical(F.col("text")).alias("text")).where(~F.array_contains(entire, digest(F.col("text"))))
+        .select("doc_id", F.split("text", "\n").alias("lines"))
+        .select("doc_id", "lines", F.explode(starts).alias("line_no"))
+        .select("doc_id", "line_no", flat(F.array_join(F.slice("lines", F.col("line_no"), F.size("lines")), " ")).alias("rest"))
+        .select("doc_id", "line_no", F.explode(found).alias("known")).select("doc_id", "line_no", "known.license")
+    )
+
+
 def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Licences that documents consist of or state: (doc_id, line_no, license), one row per text found.
 
-    A document's whole text (``line_no`` 0) and each of its lines (from 1) are looked up as entire texts, by
+    Texts of several lines are also found inside longer documents, however their lines are broken; ``line_no`` is
+    then the line where they start.  A document's whole text (``line_no`` 0) and each of its lines (from 1) are looked up as entire texts, by
     the digest of their canonical form: case, punctuation, copyright lines and equivalent spellings do not
     count.  A text of one line is looked up once, as a whole.  Null and empty texts match nothing; a
     repeated input row is reported again.
     """
-    texts = known_digests(docs.sparkSession, KNOWN_TEXTS if known is None else known)
+    known = KNOWN_TEXTS if known is None else known
+    headed = [(k, f"{heading}\n{t}") for k, t in known if "\n" in t for heading in HEADINGS.get(k, ())]
+    texts = known_digests(docs.sparkSession, known + headed)
     text = F.col(text_col)
     units = F.when(F.contains(text, F.lit("\n")), F.concat(F.array(text), F.split(text, "\n"))).otherwise(F.array(text))
+    longer = docs.where(marked(text) & F.contains(text, F.lit("\n"))).select(F.col(id_col).alias("doc_id"), text.alias("text"))
     return (
         docs.where(marked(text))
         .select(F.col(id_col).alias("doc_id"), F.posexplode(units).alias("line_no", "unit"))
@@ -121,6 +167,7 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, i
         .select("doc_id", "line_no", digest(canonical(F.col("unit"))).alias("digest"))
         .join(texts, "digest")
         .select("doc_id", "line_no", "license")
+        .unionByName(_inside(longer, known, texts))
     )
 
 

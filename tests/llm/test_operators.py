@@ -107,6 +107,16 @@ def test_licences_match_in_any_form(spark):
     assert found == {(1, 0, "MIT"), (2, 2, "MIT")}
 
 
+def test_full_licences_are_found_alone_and_inside_documents(spark):
+    full = {k: t for k, t in licenses.KNOWN_TEXTS if "\n" in t}
+    rows = [(1, full["BSD-3-Clause"]), (2, "The MIT License (MIT)\n\nCopyright (c) 2020 A. Body\n\n" + full["MIT"]),
+            (3, "About\nthis tool\n" + " ".join(full["MIT"].split()) + "\nThe end"), (4, "Apache License\n" + full["Apache-2.0"] + "\nAPPENDIX"),
+            (5, "About\n" + full["MIT"].replace("free of charge", "for a fee"))]
+    found = sorted(tuple(r) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [r for r in found if r[0] != 3] == [(1, 0, "BSD-3-Clause"), (2, 0, "MIT"), (4, 2, "Apache-2.0")]
+    assert {r for r in found if r[0] == 3} == {(3, 3, "MIT")}
+
+
 def test_page_furniture_goes(spark):
     def page(i):
         return f"<body><nav>menu</nav><div><div>Join  us</div><p>Story {i} &amp; more<br>text<p>end{i}</div><div class='comments'>no</div>"
