@@ -155,6 +155,19 @@ def _pairs(found: DataFrame) -> DataFrame:
         F.struct(F.col(f"{side}_id").alias("doc_id"), F.col(f"{side}_no").alias("line_no")).alias(side) for side in "ab"])
 
 
+def _paired(rows: DataFrame, leading: DataFrame) -> DataFrame:
+    """Leading lines (key, doc_id, line_no) of wide buckets, dealt so that any two of a bucket meet in some piece.
+
+    They get as many parts as their share of the bucket's ``rows`` (key, pieces) needs, and a piece for each two parts.
+    """
+    lines = rows.groupBy("key").agg(F.max("pieces").alias("pieces"), F.count(F.lit(1)).alias("n"))
+    parts = F.ceil(F.col("pieces") * F.col("count") / F.col("n")).cast("int")
+    dealt = small_side(leading.groupBy("key").count().join(lines, "key").select("key", parts.alias("parts")))
+    own = F.pmod(F.xxhash64("line_no", "doc_id"), F.col("parts"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.least(own, j) * F.col("parts") + F.greatest(own, j))
+    return leading.join(dealt, "key").select("key", "doc_id", "line_no", F.explode(pairs).alias("piece"))
+
+
 def _outsiders(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of (key, pieces, doc_id, line_no), dealt so that lines outside their bucket's largest group meet all others.
 
@@ -182,7 +195,7 @@ def _outsiders(rows: DataFrame, links: DataFrame) -> DataFrame:
 def _links(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of places that tie together all similar lines that share a band.
 
-    Buckets of more than ``PIECE`` lines are compared in pieces first, then the leading lines of all pieces, and last
+    Buckets of more than ``PIECE`` lines are compared in pieces first, then the leading lines of all pieces with each other, and last
     every line that is still outside its bucket's largest group with all other lines of the bucket.  Of buckets with the
     same lines, as similar lines share several, one is compared.
     """
@@ -210,8 +223,8 @@ def _links(lines: DataFrame, docs: DataFrame) -> DataFrame:
     if wide.isEmpty():
         return _pairs(first)
     in_wide = first.join(small_side(wide.select("key").distinct()), "key")
-    second = compared(in_wide.where("b_no IS NULL").select(
-        "key", F.lit(0).alias("piece"), F.col("a_id").alias("doc_id"), F.col("a_no").alias("line_no")))
+    second = compared(_paired(wide, in_wide.where("b_no IS NULL").select(
+        "key", F.col("a_id").alias("doc_id"), F.col("a_no").alias("line_no"))))
     third = compared(_outsiders(wide, _pairs(in_wide).unionByName(_pairs(second))))
     return _pairs(first).unionByName(_pairs(second)).unionByName(_pairs(third))
 

@@ -194,3 +194,13 @@ def test_network_learns_from_whole_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     scores = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 1000).collect()}
     assert scores[1000].score > 0.8 * scores[1000].base_score
+
+
+def test_leading_lines_of_a_wide_bucket_are_spread_and_all_meet(spark):
+    lines = spark.range(60).select(F.lit(1).cast("long").alias("key"), F.lit(6).alias("pieces"), F.col("id").alias("doc_id"),
+                                   F.lit(0).alias("line_no"))
+    pieces = {}
+    for r in line_dedup._paired(lines, lines.drop("pieces")).collect():
+        pieces.setdefault(r.piece, set()).add(r.doc_id)
+    assert max(map(len, pieces.values())) < 40
+    assert len({(a, b) for ids in pieces.values() for a in ids for b in ids}) == 60 * 60
