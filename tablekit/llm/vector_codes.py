@@ -19,7 +19,7 @@ from tablekit.session import materialize
 #: Parts of a vector, entries of each part's codebook, rounds of moving the entries, and steps per unit of a component.
 PARTS, ENTRIES, ROUNDS, SCALE = 8, 16, 6, 4096
 #: Edge of a grid cell, in steps (a power of two), and the cells that a task keeps for a part before it starts afresh.
-CELL_BITS, CELLS = 9, 1 << 18
+CELL_BITS, CELLS = 8, 1 << 18
 #: Largest component, in steps, whose squared distances still fit into 64 bits.
 LARGEST = 1 << 24
 MIX = np.random.default_rng(9).integers(1, 1 << 63, 1 << 12, np.uint64) | np.uint64(1)
