@@ -173,7 +173,9 @@ def find_repairs(rows: DataFrame) -> DataFrame:
     kind = rows.schema["conv_id"].dataType.simpleString()
     spans = marked(rows).repartition("conv_id", "span").sortWithinPartitions("conv_id", "span", *ORDER).mapInPandas(
         _span_codes, f"conv_id {kind}, span long, roles string, faults string, least long, most long, turns long")
-    whole = spans.groupBy("conv_id").agg(
+    # A set number of partitions: Spark would merge them by their few bytes, but parsing costs time.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = spans.repartition(tasks, "conv_id").groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("span", "roles", "faults"))).alias("spans"),
         F.coalesce(F.max("most") - F.min("least") + 1 - F.sum("turns"), F.lit(0)).alias("gaps"))
     return materialize(whole.mapInPandas(_reports, f"""
