@@ -8,6 +8,8 @@ fetch one key by min/max skipping.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,10 +17,12 @@ from pyspark.sql.window import Window
 from tablekit.functions.time import from_epoch_ms, is_weekend
 from tablekit.operators.quality import null_profile
 from tablekit.operators.relational import count_distinct_rows, pick_row
-from tablekit.session import new_run_dir
-from tablekit.sources.files import read_delimited, write_clustered, write_csv
+from tablekit.session import new_run_dir, stored_path
+from tablekit.sources.files import read_delimited, write_csv
+from tablekit.sources.stored import lookup, read_stored, store
 from tablekit.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
 PLAY_PAGE = "NextSong"
 
 
@@ -51,7 +55,20 @@ def session_item_table(log: DataFrame) -> DataFrame:
 def session_item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed table: what was played at a session's item position."""
     table = session_item_table(read_table(spark, data_dir, "play_log"))
-    return write_clustered(table, new_run_dir(spark, "session_item"), ["session_id"], ["item_in_session"])
+    return store(table, stored_path(spark, data_dir, "session_item"), keys=["session_id", "item_in_session"])
+
+
+def session_item_point_lookup(spark: SparkSession, data_dir: str, session_id: int = 338, item_in_session: int = 4) -> DataFrame:
+    """What was played at one item position of one session, read back from the stored lookup table.
+
+    The table is built first if none is stored for this data folder.  How many files were opened is logged.
+    """
+    path = stored_path(spark, data_dir, "session_item")
+    if read_stored(spark, path) is None:
+        session_item_lookup(spark, data_dir)
+    found = lookup(spark, path, session_id=session_id, item_in_session=item_in_session)
+    LOG.info("session %s, item %s: read %s of %s stored files", session_id, item_in_session, found.files_read, found.files_stored)
+    return found.rows
 
 
 def user_session_table(log: DataFrame) -> DataFrame:
@@ -68,8 +85,7 @@ def user_session_table(log: DataFrame) -> DataFrame:
 def user_session_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed table: a user's session, track by track."""
     table = user_session_table(read_table(spark, data_dir, "play_log"))
-    return write_clustered(table, new_run_dir(spark, "user_session"),
-                           ["user_id", "session_id"], ["item_in_session"])
+    return store(table, stored_path(spark, data_dir, "user_session"), keys=["user_id", "session_id", "item_in_session"])
 
 
 def song_listener_table(log: DataFrame) -> DataFrame:
@@ -84,7 +100,7 @@ def song_listener_table(log: DataFrame) -> DataFrame:
 def song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed table: listeners of a song title."""
     table = song_listener_table(read_table(spark, data_dir, "play_log"))
-    return write_clustered(table, new_run_dir(spark, "song_listeners"), ["song", "user_id"], [])
+    return store(table, stored_path(spark, data_dir, "song_listeners"), keys=["song", "user_id"])
 
 
 CONSOLIDATED_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length",

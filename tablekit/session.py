@@ -9,6 +9,7 @@ scratch folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -79,6 +80,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps the table ``name`` made from the inputs in ``data_dir``: the same place on every run."""
+    return f"{output_root(spark)}/stored/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Cut lineage: write ``df`` as Parquet (to ``path`` or the checkpoint folder) and read it back.
 

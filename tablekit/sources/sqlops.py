@@ -1,39 +1,10 @@
-"""SQL over named frames and insert-if-absent appends to a stored table."""
+"""SQL over named frames."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tablekit.operators.relational import pick_row
-from tablekit.sources.tables import read_if_exists
 
 
 def sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
     """Run SQL whose ``{name}`` placeholders refer to the given DataFrames."""
     return spark.sql(text, **frames)
-
-
-def insert_if_absent(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
-                     order_by: Sequence[str]) -> int:
-    """Append rows whose key is not yet in the target; the first row per key wins, stored rows never change.
-
-    Safe to replay: a second run with the same rows appends nothing.  Assumes
-    one writer at a time.  Returns the number of rows appended.
-    """
-    first = pick_row(rows, list(keys), list(order_by), keep="first")
-    existing = read_if_exists(spark, target)
-    new = first if existing is None else first.join(existing.select(*keys), list(keys), "left_anti")
-    new = new.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(target)
-    new.unpersist()
-    return n
-
-
-def insert_select(query: DataFrame, target_columns: Sequence[str], target: str) -> None:
-    """Append a query result to a stored table, columns in the target's order."""
-    query.select(*[F.col(c) for c in target_columns]).write.mode("append").parquet(target)

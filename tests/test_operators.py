@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tablekit.functions.time import calendar_parts
 from tablekit.operators import aggregates, cleaning, reshape, windows
 from tablekit.operators.stats import equal_width_histogram, right_closed_bins
-from tablekit.session import new_run_dir
 from tablekit.sources import files, sqlops
 
 
@@ -116,15 +115,8 @@ def test_preamble_csv_and_stage_json(spark, tmp_path):
     assert sorted((tuple(r) for r in st.collect()), key=str) == [(1, "x"), (None, None)]
 
 
-def test_insert_if_absent_is_replay_safe(spark):
-    target = new_run_dir(spark, "insert_test") + "/t"
-    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 1, "c")], "k long, o long, v string")
-    assert sqlops.insert_if_absent(spark, rows, target, ["k"], ["o"]) == 2
-    assert sqlops.insert_if_absent(spark, rows, target, ["k"], ["o"]) == 0
-    stored = {r.k: r.v for r in spark.read.parquet(target).collect()}
-    assert stored == {1: "a", 2: "c"}
-    out = sqlops.sql(spark, "SELECT count(*) AS n FROM {t}", t=spark.read.parquet(target)).first()
-    assert out.n == 2
+def test_sql_over_frames(spark):
+    assert sqlops.sql(spark, "SELECT count(*) AS n FROM {t}", t=spark.range(2)).first().n == 2
 
 
 def test_flag_inconsistent_and_array_columns(spark):
