@@ -1,124 +1,91 @@
 """User-user collaborative filtering on a sparse (user, item) edge table.
 
-Similarity of two users is the number of items both touched.  Computing it by
-a self-join on the item would emit every pair of users of a popular item as a
-row; instead users are hashed into blocks and each pair of blocks is one
-task: it builds the two blocks' 0/1 matrices over their local items,
-multiplies them (numpy/BLAS), and emits only each user's best ``k``
-neighbours from that block plus a neighbour count.  A final grouped top-k
-merges the per-block candidates.  Nothing but ``k`` rows per user and block
-leaves a task, and a block's size is bounded by a cell budget.
-
-Recommendations take items from neighbours in rank order.  They start from
-each user's top neighbours and deepen (x10 each round) only for users whose
-neighbours so far do not yield enough unseen items, so the result is the
-same as ranking every neighbour.
+The similarity of two users is the number of items both touched.  A join on the items would give every pair of
+users of a popular item.  The best ``k`` neighbours are found without it, and exactly:
+
+1. Of each item only the ``k + 1`` users that win ties are candidates for its other users.  No one else can be
+   among the best through that item alone.
+2. The ``k``-th best of these candidates is a bound that any further neighbour has to beat.
+3. Items are put in one order, the rarest first.  Two users whose first common item leaves n items after it
+   share at most n + 1, so users are only paired on items that leave enough for either to beat the bound.
+
+Users are numbered in the order that decides ties, so a smaller number is the better neighbour.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-NEIGHBOUR_SCHEMA = "user string, neighbor string, similarity long, neighbor_reads long, n_neighbors long"
+from tablekit.operators.relational import add_sequence
+from tablekit.session import materialize
 
 
 def user_rows(edges: DataFrame, user: str, item: str, activity: DataFrame) -> DataFrame:
-    """One row per user: its distinct items (bounded by the item count) and its activity."""
-    items = edges.groupBy(user).agg(F.array_sort(F.collect_set(item)).alias("items"))
-    return items.join(activity, user)
-
-
-def _block_pair_topk(k: int | None, user: str):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(key[0]), int(key[1])
-        out = []
-        sides = [lo] if lo == hi else [lo, hi]
-        blocks = {b: pdf[pdf["_block"] == b].reset_index(drop=True) for b in sides}
-        vocab = np.unique(np.concatenate([np.concatenate(b["items"].to_numpy()) if len(b) else np.array([], dtype=np.int64)
-                                          for b in blocks.values()]))
-        mats = {}
-        for b, part in blocks.items():
-            m = np.zeros((len(part), len(vocab)), dtype=np.float32)
-            for r, its in enumerate(part["items"].to_numpy()):
-                m[r, np.searchsorted(vocab, np.asarray(its, dtype=np.int64))] = 1.0
-            mats[b] = m
-        for a, b in ([(lo, lo)] if lo == hi else [(lo, hi), (hi, lo)]):
-            left, right = blocks[a], blocks[b]
-            targets = left["_target"].to_numpy().astype(bool)
-            if not targets.any() or len(right) == 0:
-                continue
-            left = left[targets].reset_index(drop=True)
-            sim = np.rint(mats[a][targets] @ mats[b].T).astype(np.int64)
-            if a == b:
-                sim[np.arange(len(left)), np.nonzero(targets)[0]] = 0
-            emails = right[user].to_numpy()
-            order = np.argsort(emails, kind="stable")
-            email_rank = np.empty(len(emails), dtype=np.int64)
-            email_rank[order] = np.arange(len(emails))
-            reads = right["_activity"].to_numpy(dtype=np.int64)
-            e = len(emails)
-            r_span = int(reads.max()) + 1
-            key_base = reads * e + (e - 1 - email_rank)
-            for i, u in enumerate(left[user].to_numpy()):
-                s = sim[i]
-                hits = np.nonzero(s >= 1)[0]
-                if len(hits) == 0:
-                    continue
-                score = s[hits] * (r_span * e) + key_base[hits]
-                if k is not None and len(hits) > k:
-                    top = hits[np.argpartition(-score, k - 1)[:k]]
-                    score = s[top] * (r_span * e) + key_base[top]
-                else:
-                    top = hits
-                top = top[np.argsort(-score, kind="stable")]
-                out.append(pd.DataFrame({
-                    "user": u, "neighbor": emails[top], "similarity": s[top],
-                    "neighbor_reads": reads[top],
-                    "n_neighbors": np.r_[len(hits), np.zeros(len(top) - 1, dtype=np.int64)]}))
-        if not out:
-            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                                 [("user", object), ("neighbor", object), ("similarity", "int64"),
-                                  ("neighbor_reads", "int64"), ("n_neighbors", "int64")]})
-        return pd.concat(out, ignore_index=True)
-    return run
-
-
-def top_neighbours(rows: DataFrame, user: str, k: int | None, n_users: int, n_items: int,
-                   targets: DataFrame | None = None, cell_budget: int = 20_000_000) -> DataFrame:
-    """Best ``k`` neighbours of every user (all of them when ``k`` is None), ranked.
-
-    ``rows`` has one row per user with ``items`` (array of item indexes) and
-    ``_activity``.  Ranking: similarity desc, neighbour activity desc, id asc;
-    only neighbours sharing at least one item count.  ``n_neighbors`` is the
-    user's full neighbour count.  With ``targets`` (a one-column table of
-    users) only those users get lists, but every user can be a neighbour.
+    """One row per user: its number ``_n`` by activity (ties by id), and its distinct items, the rarest first."""
+    found = edges.select(user, item).distinct()
+    rarity = found.groupBy(item).agg(F.count(F.lit(1)).alias("_users"))
+    items = found.join(rarity, item).groupBy(user).agg(F.array_sort(F.collect_list(F.struct("_users", item))).alias("_items"))
+    rows = items.select(user, F.col(f"_items.{item}").alias("items")).join(activity, user).withColumn("_less", -F.col("_activity"))
+    return materialize(add_sequence(rows, ["_less", user], name="_n").drop("_less"))
+
+
+def _uses(rows: DataFrame, name: str) -> DataFrame:
+    """One row per user and item; ``<name>_most`` is the most items shared with anyone whose first common item this is."""
+    return rows.select(F.col("_n").alias(name), F.size("items").alias("_size"), F.posexplode("items").alias("_at", "item")).select(
+        name, "item", (F.col("_size") - F.col("_at")).alias(f"{name}_most"))
+
+
+def _tier(value: Column) -> Column:
+    """The number's length in binary: all of a range are found by joining on a few of these."""
+    return F.length(F.bin(value))
+
+
+def shared_items(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(u, v, similarity) for pairs of user numbers."""
+    mine, theirs = (rows.select(F.col("_n").alias(n), F.col("items").alias(f"{n}_items")) for n in "uv")
+    return pairs.join(theirs, "v").join(mine, "u").select("u", "v", F.size(F.array_intersect("u_items", "v_items")).alias("similarity"))
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("rank", F.row_number().over(Window.partitionBy("u").orderBy(F.desc("similarity"), "v")))
+
+
+def first_pairs(rows: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Each target with the users that win ties among the users of its items."""
+    best = _uses(rows, "v").withColumn("_r", F.row_number().over(Window.partitionBy("item").orderBy("v"))).where(F.col("_r") <= k + 1)
+    return _uses(targets, "u").join(best, "item").where("u != v").select("u", "v").distinct()
+
+
+def further_pairs(rows: DataFrame, targets: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Pairs that may beat the bound of their target: ``least`` items shared with user ``last``.
+
+    Either both have enough items left to share more than that, or to share as many and win the tie.
+    """
+    mine, theirs = _uses(targets, "u").join(bounds, "u"), _uses(rows, "v")
+    above = mine.where("u_most > least").withColumn("tier", _tier(F.col("least") + 1)).join(
+        theirs.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(F.col("v_most"))))), ["item", "tier"]).where("v_most > least")
+    # Pairs that share a single item are all among the first ones.
+    equal = mine.where("u_most >= least AND least > 1").withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(F.col("last"))))).join(
+        theirs.withColumn("tier", _tier(F.col("v"))), ["item", "tier"]).where("v_most >= least AND v < last")
+    return above.select("u", "v").unionByName(equal.select("u", "v")).where("u != v").distinct()
+
+
+def top_neighbours(rows: DataFrame, user: str, k: int, targets: DataFrame | None = None) -> DataFrame:
+    """The best ``k`` neighbours of every user in ``rows`` (see :func:`user_rows`), ranked from 1.
+
+    Order: similarity, then the neighbour's activity, then its id.  Only users with a common item are neighbours.
+    With ``targets`` (a column of users) only those get neighbours, but every user can be one.
     """
-    if targets is None:
-        rows = rows.withColumn("_target", F.lit(True))
-    else:
-        flagged = targets.select(user).distinct().withColumn("_target", F.lit(True))
-        rows = rows.join(flagged, user, "left").fillna(False, subset=["_target"])
-    block_rows = max(64, min(4096, cell_budget // max(n_items, 1)))
-    blocks = max(1, math.ceil(n_users / block_rows))
-    tagged = rows.withColumn("_block", F.pmod(F.xxhash64(F.col(user)), F.lit(blocks)).cast("int"))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    spread = tagged.select("*", F.explode(others).alias("_other")).select(
-        "*", F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi")
-    ).drop("_other")
-    partial = spread.groupBy("_lo", "_hi").applyInPandas(_block_pair_topk(k, user), NEIGHBOUR_SCHEMA)
-    w_all = Window.partitionBy("user")
-    ranked = partial.withColumn("n_neighbors", F.sum("n_neighbors").over(w_all)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("user").orderBy(
-            F.desc("similarity"), F.desc("neighbor_reads"), F.asc("neighbor"))))
-    if k is not None:
-        ranked = ranked.filter(F.col("rank") <= k)
-    return ranked
+    of = rows if targets is None else rows.join(targets.select(user), user, "left_semi")
+    first = materialize(_ranked(shared_items(first_pairs(rows, of, k), rows)).where(F.col("rank") <= k))
+    bounds = first.where(F.col("rank") == k).select("u", F.col("similarity").alias("least"), F.col("v").alias("last"))
+    further = shared_items(further_pairs(rows, of, bounds), rows)
+    best = _ranked(first.drop("rank").unionByName(further).distinct()).where(F.col("rank") <= k)
+    return best.join(rows.select(F.col("_n").alias("u"), F.col(user).alias("user")), "u").join(
+        rows.select(F.col("_n").alias("v"), F.col(user).alias("neighbor"), F.col("_activity").alias("neighbor_reads")), "v").select(
+        "user", "neighbor", F.col("similarity").cast("long").alias("similarity"), "neighbor_reads", "rank")
 
 
 def rank_candidates(neighbours: DataFrame, edges: DataFrame, user: str, item: str,
@@ -132,34 +99,22 @@ def rank_candidates(neighbours: DataFrame, edges: DataFrame, user: str, item: st
     return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= m)
 
 
-def recommend(rows: DataFrame, edges: DataFrame, user: str, item: str, popularity: DataFrame,
-              n_users: int, n_items: int, m: int = 10, first_depth: int = 10) -> DataFrame:
+def recommend(rows: DataFrame, edges: DataFrame, user: str, item: str, popularity: DataFrame, m: int = 10,
+              first_depth: int = 10) -> DataFrame:
     """``m`` recommendations per user; neighbour depth grows only where it is needed.
 
-    A user is settled when it has ``m`` items or when every neighbour was
-    used.  The rest go to the next round with ten times the depth; the last
-    round uses all neighbours.
+    A user is settled when it has ``m`` items or when every neighbour was used.  The rest go to the next round with
+    ten times the depth, so the result is the same as ranking every neighbour.
     """
-    depth: int | None = first_depth
-    pending = None
-    settled = []
+    depth, pending, settled = first_depth, None, None
     while True:
-        nb = top_neighbours(rows, user, depth, n_users, n_items, targets=pending).cache()
-        recs = rank_candidates(nb, edges, user, item, popularity, m).cache()
-        got = recs.groupBy(user).agg(F.count(F.lit(1)).alias("_got"))
-        status = (nb.groupBy(F.col("user").alias(user)).agg(F.max("n_neighbors").alias("_n"))
-                  .join(got, user, "left").fillna(0, subset=["_got"]))
-        if depth is None:
-            settled.append(recs)
-            break
-        done = status.filter((F.col("_got") >= m) | (F.col("_n") <= depth)).select(user)
-        settled.append(recs.join(done, user, "left_semi"))
-        open_users = status.filter((F.col("_got") < m) & (F.col("_n") > depth)).select(user)
-        if open_users.limit(1).count() == 0:
-            break
-        pending = open_users
-        depth = depth * 10 if depth * 10 < n_users else None
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+        nearest = top_neighbours(rows, user, depth, pending).cache()
+        recs = rank_candidates(nearest, edges, user, item, popularity, m).cache()
+        status = nearest.groupBy(F.col("user").alias(user)).agg(F.count(F.lit(1)).alias("_n")).join(
+            recs.groupBy(user).agg(F.count(F.lit(1)).alias("_got")), user, "left").fillna(0, subset=["_got"])
+        pending = materialize(status.where((F.col("_got") < m) & (F.col("_n") == depth)).select(user))
+        done = recs.join(pending, user, "left_anti")
+        settled = done if settled is None else settled.unionByName(done)
+        if pending.isEmpty():
+            return settled
+        depth *= 10

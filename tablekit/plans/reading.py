@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablekit.operators.linalg import item_factors, reconstruction_errors
+from tablekit.operators.linalg import factorize, item_factors, reconstruction_errors
 from tablekit.operators.recommend import recommend, top_neighbours, user_rows
 from tablekit.operators.relational import add_sequence, attach_row, pick_row
 from tablekit.operators.stats import exact_quantiles
@@ -80,28 +80,23 @@ def reader_article_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_of(reads_table(spark, data_dir))
 
 
-def _reader_rows(reads: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+def _reader_rows(reads: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = edges_of(reads).cache()
-    activity = edges.groupBy("email").agg(F.sum("reads").alias("_activity"))
-    rows = user_rows(edges, "email", "article_id", activity).cache()
-    counts = edges.agg(F.count_distinct("email"), F.count_distinct("article_id")).first()
-    return edges, rows, int(counts[0]), int(counts[1])
+    return edges, user_rows(edges, "email", "article_id", edges.groupBy("email").agg(F.sum("reads").alias("_activity")))
 
 
 def similar_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's ten most similar readers by articles read in common."""
-    _, rows, n_users, n_items = _reader_rows(reads_table(spark, data_dir))
-    nb = top_neighbours(rows, "email", TOP_N, n_users, n_items)
-    return nb.select(F.col("user").alias("email"), "neighbor", "similarity", "neighbor_reads",
-                     F.col("rank").cast("int").alias("rank"))
+    _, rows = _reader_rows(reads_table(spark, data_dir))
+    return top_neighbours(rows, "email", TOP_N).select(
+        F.col("user").alias("email"), "neighbor", "similarity", "neighbor_reads", F.col("rank").cast("int").alias("rank"))
 
 
 def reader_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread articles per reader, from the most similar readers' articles."""
     reads = reads_table(spark, data_dir)
-    edges, rows, n_users, n_items = _reader_rows(reads)
-    recs = recommend(rows, edges.select("email", "article_id"), "email", "article_id", popularity(reads),
-                     n_users, n_items, m=TOP_N)
+    edges, rows = _reader_rows(reads)
+    recs = recommend(rows, edges.select("email", "article_id"), "email", "article_id", popularity(reads), m=TOP_N)
     return recs.join(titles(reads), "article_id").select(
         "email", F.col("rank").cast("int").alias("rank"), "article_id", "title")
 
@@ -167,7 +162,7 @@ def svd_reconstruction_curve(spark: SparkSession, data_dir: str, ranks=SVD_RANKS
     n_users, n_items = rows.count(), items.count()
     ks = [k for k in ranks if k <= min(n_users, n_items)]
     if not ks:
-        return spark.createDataFrame([], "k int, errors bigint, cells bigint, accuracy double")
+        return spark.createDataFrame([], "k int, errors double, cells bigint, accuracy double")
     _, v = item_factors(rows, n_items, max(ks))
     errs = reconstruction_errors(rows, v, ks, n_items)
     cells = n_users * n_items
@@ -196,8 +191,8 @@ def holdout_error_curve(spark: SparkSession, data_dir: str, ranks=SVD_RANKS) ->
     mask[common_items] = True
     ks = [k for k in ranks if k <= min(n_users, n_items)]
     if not ks:
-        return spark.createDataFrame([], "k int, train_errors bigint, train_cells bigint, train_accuracy double, "
-                                         "test_errors bigint, test_cells bigint, test_accuracy double")
+        return spark.createDataFrame([], "k int, train_errors double, train_cells bigint, train_accuracy double, "
+                                         "test_errors double, test_cells bigint, test_accuracy double")
     _, v = item_factors(rows, n_items, max(ks))
     errs = reconstruction_errors(rows, v, ks, n_items, test_items="test_items", test_mask=mask)
     train_cells = n_users * n_items
@@ -210,36 +205,14 @@ def holdout_error_curve(spark: SparkSession, data_dir: str, ranks=SVD_RANKS) ->
         (1 - F.try_divide(F.col("test_errors"), F.lit(float(test_cells)))).alias("test_accuracy"))
 
 
-def funk_factorization(spark: SparkSession, data_dir: str, rank: int = 4, iterations: int = 10,
-                       reg: float = 0.01, seed: int = 42) -> DataFrame:
-    """Rank-4 reader and article factors fitted to the observed cells only, error by iteration.
-
-    Spark's explicit-feedback ALS minimises the squared error on the observed
-    (reader, article) cells, which is what the gradient-descent factorisation
-    targets; a small ridge term keeps the all-ones problem well posed.  Each
-    iteration count is fitted with the same seed and scored on every observed
-    cell.
-    """
-    from pyspark.ml.recommendation import ALS
-
-    edges = edges_of(reads_table(spark, data_dir)).select("email", "article_id")
-    readers = add_sequence(edges.select("email").distinct(), ["email"], name="_u", start=0)
-    cells = (edges.join(readers, "email")
-             .select(F.col("_u").cast("int").alias("user"), F.col("article_id").cast("int").alias("item"),
-                     F.lit(1.0).alias("rating"))).cache()
-    out = []
-    for it in range(1, iterations + 1):
-        model = ALS(rank=rank, maxIter=it, regParam=reg, seed=seed, userCol="user", itemCol="item",
-                    ratingCol="rating", nonnegative=False, coldStartStrategy="drop").fit(cells)
-        scored = model.transform(cells).agg(
-            F.lit(it).alias("iteration"), F.sum(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("sse"),
-            F.count(F.lit(1)).alias("cells"))
-        out.append(scored)
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result.select(F.col("iteration").cast("int").alias("iteration"), "sse", "cells",
-                         (F.col("sse") / F.col("cells")).alias("mse"))
+def funk_factorization(spark: SparkSession, data_dir: str, rank: int = 4, iterations: int = 10) -> DataFrame:
+    """Rank-4 reader and article factors fitted to the observed cells only, error by iteration of one fit."""
+    edges = edges_of(reads_table(spark, data_dir)).select("email", "article_id").cache()
+    items, rows = _indexed(edges)
+    cells = edges.count()
+    _, errors = factorize(rows.cache(), items.count(), rank, iterations) if cells else (None, [])
+    return spark.createDataFrame([(i + 1, sse, cells, sse / cells) for i, sse in enumerate(errors)],
+                                 "iteration int, sse double, cells bigint, mse double")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablekit.operators import linalg, recommend
 from tablekit.plans import reading as rd
 from tests.oracle import assert_same, duckdb_result
 
@@ -55,14 +57,43 @@ def test_similarity_worked_case(spark):
     edges = reads.distinct()
     activity = reads.groupBy("email").agg(F.count(F.lit(1)).alias("_activity"))
     urows = user_rows(edges, "email", "article_id", activity)
-    nb = top_neighbours(urows, "email", 10, 4, 5).filter("user = 'u1'").orderBy("rank").collect()
+    nb = top_neighbours(urows, "email", 10).filter("user = 'u1'").orderBy("rank").collect()
     assert [(r.neighbor, r.similarity) for r in nb] == [("u2", 2), ("u3", 1), ("u4", 1)]
     pop = reads.groupBy("article_id").agg(F.count(F.lit(1)).alias("_popularity"))
-    recs = recommend(urows, edges, "email", "article_id", pop, 4, 5, m=3, first_depth=1)
+    recs = recommend(urows, edges, "email", "article_id", pop, m=3, first_depth=1)
     got = [r.article_id for r in recs.filter("email = 'u1'").orderBy("rank").collect()]
     assert got == [3, 4, 5]
 
 
+def _made_up_reads(spark, readers):
+    """Readers with 1 to 30 articles; some articles are read by nearly everyone."""
+    n = F.col("id")
+    articles = F.transform(F.sequence(F.lit(1), 1 + F.pmod(F.xxhash64(n), F.lit(1000)) % 10 * (1 + (F.xxhash64(n, F.lit(1)) % 9 == 0).cast("int") * 2)),
+                           lambda i: F.floor(60 * F.pow(F.pmod(F.xxhash64(n, i), F.lit(1000)) / 1000, 3)))
+    return spark.range(readers).select(F.concat(F.lit("r"), n.cast("string")).alias("email"), F.explode(articles).alias("article_id"))
+
+
+def test_neighbours_equal_a_full_comparison_and_few_pairs_are_made(spark):
+    pairs = []
+    for readers in (300, 1200):
+        reads = _made_up_reads(spark, readers)
+        activity = reads.groupBy("email").agg(F.count(F.lit(1)).alias("_activity"))
+        rows = recommend.user_rows(reads, "email", "article_id", activity)
+        k = 5
+        first = recommend.shared_items(recommend.first_pairs(rows, rows, k), rows)
+        bounds = recommend._ranked(first).where(F.col("rank") == k).select("u", F.col("similarity").alias("least"), F.col("v").alias("last"))
+        pairs.append(first.count() + recommend.further_pairs(rows, rows, bounds).count())
+        people = [(r.email, set(r.items), r._activity) for r in rows.collect()]
+        found = {}
+        for r in recommend.top_neighbours(rows, "email", k).orderBy("rank").collect():
+            found.setdefault(r.user, []).append((r.similarity, r.neighbor_reads, r.neighbor))
+        for name, items, _ in people[:300]:
+            every = sorted((-len(items & others), -reads_, other) for other, others, reads_ in people if other != name and items & others)
+            assert found.get(name, []) == [(-s, -a, other) for s, a, other in every[:k]]
+    # Of all pairs (sixteen times as many for four times the readers) a small and falling share is compared.
+    assert pairs[0] / 300**2 < 0.2 and pairs[1] / 1200**2 < 0.6 * pairs[0] / 300**2
+
+
 def test_holdout_curve_matches_numpy(spark, sf001):
     out = rd.holdout_error_curve(spark, sf001).toPandas().set_index("k").sort_index()
     df = duckdb_result("SELECT row_id, email, CAST(article_id AS BIGINT) AS a FROM article_reads ORDER BY row_id", sf001)
@@ -93,3 +124,26 @@ def test_funk_error_falls(spark, sf001):
     assert list(out.iteration) == [1, 2, 3, 4]
     assert (out.sse >= 0).all()
     assert out.sse.iloc[-1] <= out.sse.iloc[0] + 1e-9
+
+
+def test_factorization_reports_the_error_of_its_own_factors(spark):
+    rng = np.random.default_rng(3)
+    lists = [[int(i) for i in np.flatnonzero(rng.random(30) < 0.2)] for _ in range(80)]
+    lists = [x for x in lists if x]
+    rows = spark.createDataFrame([(x,) for x in lists], "items array<long>").repartition(3)
+    known, _ = linalg.factorize(rows, 30, 2, 2)
+    found, errors = linalg.factorize(rows, 30, 2, 3)
+    total = 0.0
+    for x in lists:
+        reader = np.linalg.solve(known[x].T @ known[x] + 0.01 * np.eye(2), known[x].sum(axis=0))
+        total += ((1 - found[x] @ reader) ** 2).sum()
+    assert abs(errors[-1] - total) < 1e-6 and errors[2] < errors[0]
+
+
+def test_leading_factors_match_numpy_in_small_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    matrix = (rng.random((300, 120)) < rng.random(120) ** 3).astype(float)
+    rows = spark.createDataFrame([([int(i) for i in np.flatnonzero(r)],) for r in matrix], "items array<long>").repartition(5)
+    monkeypatch.setattr(linalg, "ITEM_BLOCK", 50)
+    values, _ = linalg.item_factors(rows, 120, 10)
+    assert np.allclose(values, np.linalg.svd(matrix, compute_uv=False)[:10], rtol=1e-3)
