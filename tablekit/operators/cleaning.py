@@ -79,18 +79,20 @@ def normalize_units(value, unit, divisors: Mapping[str, float], default_divisor:
     return _col(value) / div
 
 
-def apply_corrections(df: DataFrame, patches: DataFrame, key: str, column: str) -> DataFrame:
-    """Overwrite single cells by key from a (key, value) patch table, null patches included.
+def apply_corrections(df: DataFrame, patches: DataFrame, key: str, columns: str | Sequence[str]) -> DataFrame:
+    """Overwrite cells by key, null patches included.
 
-    A flag column marks patched rows, so a patch to null is applied rather
-    than lost to ``coalesce``.  Unknown columns are rejected.
+    ``patches`` holds the key and the new value of each of ``columns`` under its name; for a single column given as
+    a string, it is called ``value``.  A flag marks patched rows, so a patch to null is applied rather than lost to
+    ``coalesce``.  Unknown columns are rejected.
     """
-    if column not in df.columns:
-        raise ValueError(f"unknown column {column}")
-    p = patches.select(F.col(key), F.col("value").alias("_patch"), F.lit(True).alias("_patched"))
-    joined = df.join(p, key, "left")
-    return joined.withColumn(column, F.when(F.col("_patched"), F.col("_patch")).otherwise(F.col(column))).drop(
-        "_patch", "_patched").select(*df.columns)
+    names = {columns: "value"} if isinstance(columns, str) else {c: c for c in columns}
+    if unknown := set(names) - set(df.columns):
+        raise ValueError(f"unknown column {', '.join(sorted(unknown))}")
+    patch = patches.select(F.col(key), F.struct(*[F.col(v).alias(c) for c, v in names.items()]).alias("_patch"))
+    return df.join(patch, key, "left").select(*[
+        F.when(F.col("_patch").isNotNull(), F.col(f"_patch.{c}")).otherwise(F.col(c)).alias(c) if c in names else F.col(c)
+        for c in df.columns])
 
 
 def explode_delimited(df: DataFrame, col: str, sep: str = "|", alias: str | None = None) -> DataFrame:

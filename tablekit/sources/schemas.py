@@ -44,6 +44,21 @@ RAW_SCHEMAS: dict[str, str] = {
         "production_companies string, budget bigint, revenue bigint, runtime int, "
         "popularity double, vote_average double, release_year int"
     ),
+    "post_archive": (
+        "post_id bigint, reply_to_id bigint, posted_at string, source string, text string, repost_of_id bigint, "
+        "rating_numerator int, rating_denominator int, name string, fluffy string, sleepy string, tiny string, grumpy string"
+    ),
+    "post_details": (
+        "id bigint, created_at string, display_text_range array<int>, "
+        "entities struct<hashtags: array<struct<text: string, start: int>>, urls: array<string>>, "
+        "user struct<name: string, followers: bigint>, repost_count bigint, favorite_count bigint, geo string, "
+        "image_url string, img_num int, p1 string, p1_conf double, p1_pet boolean, p2 string, p2_conf double, p2_pet boolean, "
+        "p3 string, p3_conf double, p3_pet boolean, corrected boolean, corrected_numerator double, corrected_denominator double"
+    ),
+    "yearly_indicators": "row_id bigint, area_id bigint, area string, indicator string, " + ", ".join(
+        f"y{year} double" for year in range(1990, 2016)),
+    "turnstile_rows": "booth string, unit string, device string, " + ", ".join(
+        f"date_{n} string, time_{n} string, event_{n} string, entries_{n} bigint, exits_{n} bigint" for n in range(1, 8)),
     # General-purpose tables some jobs draw on.
     "orders": (
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
