@@ -19,7 +19,7 @@ PER_LANGUAGE, EXCERPT = 500, 512
 #: Languages that can be learned: those with the most labelled documents.
 LANGUAGES = 200
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"[^\W\d_]")
 #: Filters of each width, in bytes.
 WIDTHS = {2: 12, 3: 12, 4: 12}
 EMBEDDING = 8
@@ -27,6 +27,11 @@ EMBEDDING = 8
 AT_ONCE = 256
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals such as ½ and ② are none."""
+    return any(found.group().isalpha() for found in WORD.finditer(text))
+
+
 def windows_of(text: str) -> np.ndarray:
     """The UTF-8 bytes of a text, A-Z in lower case, as rows of ``WINDOW`` bytes; the last one is filled with zeros."""
     data = text.encode("utf-8", "replace").lower()
@@ -148,7 +153,7 @@ def identify_languages(docs: DataFrame, trainable: Column, id_col: str = "doc_id
         for rows in batches:
             names, scores = [], []
             for text in rows["text"]:
-                if not text or not languages or not LETTER.search(text):
+                if not text or not languages or not has_letter(text):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -25,7 +25,7 @@ SMOOTHING = 0.1
 HIDDEN = 24
 #: Words over which errors are propagated back, and over which a task scores texts before it goes on.
 WINDOW = 24
-LANES, EPOCHS = 64, 3
+LANES, EPOCHS = 256, 3
 #: Training words (on average) of each copy of the network, and how often an epoch averages the copies.
 COPY_WORDS, AVERAGED = 2_000_000, 4
 #: Texts that are scored side by side.
@@ -239,7 +239,8 @@ def fit_network(training: DataFrame, classes: Classes, total: int) -> RecurrentN
         now = context.broadcast((network, i / (EPOCHS * rounds), 1 / (EPOCHS * rounds)))
 
         mean = (
-            texts.where(F.col("part") % rounds == i % rounds).groupBy("part")
+            # A set number of partitions: Spark would merge the copies by their few bytes, but each is minutes of work.
+            texts.where(F.col("part") % rounds == i % rounds).repartition(copies, "part").groupBy("part")
             .applyInPandas(_learner(now, shared), "place int, weight double, words long")
             .groupBy("place").agg((F.sum("weight") / F.sum("words")).alias("weight")).toPandas()
         )
@@ -260,7 +261,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     chances, classes, total = word_chances(rows)
     known = {r["word"].encode(): (r["base"], r["inside"]) for r in
-             chances.where("n > 0").orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toLocalIterator()}
+             chances.where("n > 0").orderBy(F.col("word") != END, F.desc("n"), "word").limit(KNOWN_WORDS).toLocalIterator()}
     network = fit_network(rows.where("learned"), classes, total)
     shared = docs.sparkSession.sparkContext.broadcast((network, classes, known))
 
