@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablekit.llm.common import small_side, table
 from tablekit.session import materialize
 
-#: Different pages of a host on which the same subtree must stand to count as part of the site's template.
-TEMPLATE_PAGES = 10
+#: The share of a host's different pages, and their least number, on which a subtree stands that is part of the site's template.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
+#: The share of a page's text that ``article`` and ``main`` elements must hold to be its main text.
+MAIN_SHARE = 0.2
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none|"""
-                    r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|signup|sidebar|"
     r"menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|respond|related|share|sharing|social|popup|modal)"
@@ -29,7 +31,7 @@ COMMENT = re.compile(r"(?:^|\s)(?:div-)?comment(?:-body|-\d+)?(?:$|\s)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe template svg".split())
-DROPPED = RAW | frozenset("head nav footer aside form button select dialog menu object canvas".split())
+DROPPED = RAW | frozenset("head nav footer aside button select dialog menu object canvas".split())
 MAIN = frozenset(("article", "main"))
 TEXT = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd".split())
 BLOCK = TEXT | MAIN | frozenset("""html body div section header footer nav aside form ul ol dl table thead tbody tfoot tr caption
@@ -38,13 +40,20 @@ BLOCK = TEXT | MAIN | frozenset("""html body div section header footer nav aside
 COUNTED = BLOCK - MAIN - {"html", "body", "hr"}
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element is not shown, or has a role beside the text."""
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or attributes.get("role", "").lower() in ROLES or bool(UNSEEN.search(attributes.get("style", ""))))
+
+
 def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
     """The text blocks of a page that its markup does not rule out, and for each the subtrees that it stands in.
 
-    If there is an ``article`` or ``main`` with text, only what is inside it stays.  Subtrees are hashes of their
+    If ``article`` and ``main`` elements hold a good part of the text, only what is inside them stays.  Subtrees are hashes of their
     markup.  Inside an article, paragraphs and other text elements are no template even if they recur.
 
-    An element that only its class or id names as furniture stays if it holds an article or most of the page's text.
+    A form, or an element that only its class or id names as furniture, stays if it holds an article or most of the
+    page's text.
     """
     blocks: list[tuple[list[tuple[str, int]], bool, list[int]]] = []  # pieces of text, each with its doubtful element
     stack: list[tuple[str, int, int, bool, int]] = []  # tag, start, blocks before it, whether it is dropped, doubt around it
@@ -111,16 +120,16 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
             add(" ")
         if tag in VOID or found[3].endswith("/") and tag not in BLOCK:
             continue
-        attributes = found[3]
+        attributes = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(found[3])} if found[3] else {}
         gone = tag in DROPPED or tag == "header" and not inside
         around, named = doubt, None
         if attributes and not gone and tag not in ("html", "body", *MAIN):
-            gone, named = bool(HIDDEN.search(attributes)), FURNITURE
+            gone, named = is_hidden(attributes), FURNITURE
         elif attributes and tag == "article":
             named = COMMENT
         if not dropped and not gone:
             doubtful[doubt][2] += tag in MAIN
-            if named and any(named.search(a or b or c) for a, b, c in NAMES.findall(attributes)):
+            if tag == "form" or named and any(named.search(attributes.get(name, "")) for name in ("class", "id")):
                 doubtful.append([doubt, 0, 0])
                 doubt = len(doubtful) - 1
         stack.append((tag, start, len(blocks), gone, around))
@@ -138,7 +147,8 @@ def page_blocks(page: str) -> tuple[list[str], list[list[int]]]:
         stays.append(stays[around] and (articles > 0 or 2 * size > doubtful[0][1]))
     found_text = [(" ".join(html.unescape("".join([piece for piece, i in pieces if stays[i]])).split()), main, marks)
                   for pieces, main, marks in blocks]
-    only_main = any(words and main for words, main, _ in found_text)
+    in_main = sum(len(words) for words, main, _ in found_text if main)
+    only_main = in_main > 0 and in_main >= MAIN_SHARE * sum(len(words) for words, _, _ in found_text)
     kept = [(words, marks) for words, main, marks in found_text if words and (main or not only_main)]
     return [words for words, _ in kept], [marks for _, marks in kept]
 
@@ -161,13 +171,12 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "blocks": [page_blocks(page or "")[0] for page in pages["html"]]})
 
 
-def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def main_text(pages: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """(page_id, url, text, n_chars): the text of each page without menus, notices, adverts and other furniture.
 
-    Elements that their tag, role, class or id marks as furniture go first; a class or id is not enough for one
-    that holds an article or most of the text.  Of the rest, subtrees are counted
-    per host over all pages, and those that stand on ``template_pages`` or more of its pages are deleted.  Copies
-    of a page, known by an equal text, count as one, so a text does not go for being copied.
+    Elements that their tag, role, class or id marks as furniture go first; a class or id is not enough for one that
+    holds an article or most of the text.  Of the rest, subtrees are counted per host over all pages, and those that
+    stand on ``template_share`` of its pages (``TEMPLATE_PAGES`` at least) are deleted.  Copies of a page, known by an equal text, count as one, so a text does not go for being copied.
 
     Blocks are joined by a line end in page order, with single spaces inside.  Null html counts as empty and gives
     an empty text, unclosed and stray tags are tolerated, a page without a url belongs to a nameless host, and
@@ -177,9 +186,10 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
     kind = pages.schema["page_id"].dataType.simpleString()
     marks = materialize(pages.select("page_id", host.alias("host"), "html").mapInPandas(
         _marks, f"page_id {kind}, host string, signature long, block int, mark long"))
+    size = marks.groupBy("host").agg(F.count_distinct("signature").alias("pages"))
     template = (
-        marks.select("host", "mark", "signature").distinct().groupBy("host", "mark").count()
-        .where(F.col("count") >= template_pages).select("host", "mark")
+        marks.select("host", "mark", "signature").distinct().groupBy("host", "mark").count().where(F.col("count") >= TEMPLATE_PAGES)
+        .join(size, "host").where(F.col("count") >= template_share * F.col("pages")).select("host", "mark")
     )
     gone = marks.join(small_side(template), ["host", "mark"]).groupBy("page_id").agg(F.collect_set("block").alias("gone"))
     kept = F.filter("blocks", lambda _, i: F.col("gone").isNull() | ~F.array_contains("gone", i))

@@ -139,11 +139,26 @@ def test_long_notices_on_all_pages_go(spark):
     "<div class='post comments-open'><article class='post comments-open'><p>A long story</p></article></div><p>Other text on the page</p>",
     "<p>A long <span class='share'>Share</span> story</p>",
     "<main><p>A long story</p><article class='comment'>Nice</article></main>",
+    "<form action='/x'><input name='state'><p>A long story</p></form>",
+    "<div class='flex hidden md:block'><p>A long story</p></div><p hidden>No</p><p style='display: none'>No</p>",
+    "<div title='The hidden valley'><p>A long story</p></div><div aria-hidden=true>No</div>",
+    "<p>A long story</p><form class='search'>Find</form>",
 ])
 def test_class_words_do_not_drop_the_story(page):
     assert html_text.page_blocks(page)[0] == ["A long story"]
 
 
+def test_a_teaser_is_not_the_main_text():
+    story = "A story that goes on for much longer than the card below it. " * 5
+    assert html_text.page_blocks(f"<div><p>{story}</p></div><article>Next</article>")[0] == [story.strip(), "Next"]
+
+
+def test_a_sentence_on_some_pages_of_a_large_site_stays(spark):
+    rows = [(i, "http://a.example/x", f"<body><div>Join us</div><p>Story {i}</p>{'<p>He said no.</p>' if i < 14 else ''}") for i in range(400)]
+    texts = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Story 3\nHe said no." and texts[300] == "Story 300"
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = language_id.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
