@@ -134,3 +134,15 @@ def test_drop_collinear_keeps_the_better_predictor(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double, y double")
     kept = drop_collinear(df, ["a", "b", "c"], "y", 0.9)
     assert "c" in kept and len(kept) == 2
+
+
+def test_numbering_shuffles_rows_once(spark, monkeypatch):
+    from tablekit import session
+    from tablekit.operators.relational import add_sequence
+
+    plans, write = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    rows = spark.range(1000).selectExpr("999 - id AS v")
+    out = add_sequence(rows, ["v"], start=5).collect()
+    assert sorted((r.v, r.seq) for r in out) == [(v, v + 5) for v in range(1000)]
+    assert plans[0].count("Exchange") == 1
