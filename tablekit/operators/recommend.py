@@ -72,49 +72,85 @@ def further_pairs(rows: DataFrame, targets: DataFrame, bounds: DataFrame) -> Dat
     return above.select("u", "v").unionByName(equal.select("u", "v")).where("u != v").distinct()
 
 
-def top_neighbours(rows: DataFrame, user: str, k: int, targets: DataFrame | None = None) -> DataFrame:
+def nearest(rows: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """(u, v, similarity, rank): the best ``k`` neighbours ``v`` of every user in ``targets``, as numbers."""
+    first = materialize(_ranked(shared_items(first_pairs(rows, targets, k), rows)).where(F.col("rank") <= k))
+    bounds = first.where(F.col("rank") == k).select("u", F.col("similarity").alias("least"), F.col("v").alias("last"))
+    further = shared_items(further_pairs(rows, targets, bounds), rows)
+    return _ranked(first.drop("rank").unionByName(further).distinct()).where(F.col("rank") <= k)
+
+
+def top_neighbours(rows: DataFrame, user: str, k: int) -> DataFrame:
     """The best ``k`` neighbours of every user in ``rows`` (see :func:`user_rows`), ranked from 1.
 
     Order: similarity, then the neighbour's activity, then its id.  Only users with a common item are neighbours.
-    With ``targets`` (a column of users) only those get neighbours, but every user can be one.
     """
-    of = rows if targets is None else rows.join(targets.select(user), user, "left_semi")
-    first = materialize(_ranked(shared_items(first_pairs(rows, of, k), rows)).where(F.col("rank") <= k))
-    bounds = first.where(F.col("rank") == k).select("u", F.col("similarity").alias("least"), F.col("v").alias("last"))
-    further = shared_items(further_pairs(rows, of, bounds), rows)
-    best = _ranked(first.drop("rank").unionByName(further).distinct()).where(F.col("rank") <= k)
-    return best.join(rows.select(F.col("_n").alias("u"), F.col(user).alias("user")), "u").join(
+    return nearest(rows, rows, k).join(rows.select(F.col("_n").alias("u"), F.col(user).alias("user")), "u").join(
         rows.select(F.col("_n").alias("v"), F.col(user).alias("neighbor"), F.col("_activity").alias("neighbor_reads")), "v").select(
         "user", "neighbor", F.col("similarity").cast("long").alias("similarity"), "neighbor_reads", "rank")
 
 
-def rank_candidates(neighbours: DataFrame, edges: DataFrame, user: str, item: str,
-                    popularity: DataFrame, m: int) -> DataFrame:
-    """Unseen items of the given neighbours, best neighbour rank first, then popularity, then id."""
-    via = neighbours.select(F.col("user").alias(user), F.col("neighbor").alias("_v"), "rank").join(
-        edges.select(F.col(user).alias("_v"), item), "_v")
-    unseen = via.join(edges.select(user, item), [user, item], "left_anti")
-    best = unseen.groupBy(user, item).agg(F.min("rank").alias("_best")).join(popularity, item)
-    w = Window.partitionBy(user).orderBy(F.asc("_best"), F.desc("_popularity"), F.asc(item))
-    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= m)
+def best_unseen(pairs: DataFrame, rows: DataFrame, m: int) -> DataFrame:
+    """(u, found): the ``m`` best items that ``u`` lacks and a paired ``v`` has, by the best such ``v``, then by item.
+
+    An item among them is also among the first ``m`` that its best neighbour offers, so no more are taken from each.
+    """
+    mine, theirs = (rows.select(F.col("_n").alias(n), F.col("items").alias(f"{n}_items")) for n in "uv")
+    offers = pairs.join(theirs, "v").join(mine, "u").select(
+        "u", F.struct((-F.size(F.array_intersect("u_items", "v_items"))).alias("less"), "v").alias("by"),
+        F.explode(F.slice(F.array_except(F.array_sort("v_items"), "u_items"), 1, m)).alias("item")).where("by.less < 0")
+    best = offers.groupBy("u", "item").agg(F.min("by").alias("by"))
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("u").orderBy("by", "item"))).where(F.col("rank") <= m)
+    return ranked.groupBy("u").agg(F.array_sort(F.collect_list(F.struct("rank", "item"))).alias("found"))
+
+
+def pairs_by_missing(rows: DataFrame, targets: DataFrame, items: int) -> DataFrame:
+    """Pairs that hold the best neighbour for each item that a target lacks, for targets that lack few of all ``items``.
+
+    Such a target shares all but its missing items with anyone.  So the best neighbour for an item has nearly as many
+    items as the item's widest user: fewer by less than the target lacks.
+    """
+    missing = targets.select(F.col("_n").alias("u"), F.array_except(F.sequence(F.lit(1), F.lit(items)), "items").alias("_missing")).select(
+        "u", F.size("_missing").alias("_lacks"), F.explode("_missing").alias("item"))
+    uses = rows.select(F.col("_n").alias("v"), F.size("items").alias("_size"), F.explode("items").alias("item"))
+    widest = uses.groupBy("item").agg(F.max("_size").alias("_widest"))
+    return missing.join(widest, "item").join(uses, "item").where("_size > _widest - _lacks").select("u", "v").distinct()
 
 
 def recommend(rows: DataFrame, edges: DataFrame, user: str, item: str, popularity: DataFrame, m: int = 10,
-              first_depth: int = 10) -> DataFrame:
-    """``m`` recommendations per user; neighbour depth grows only where it is needed.
+              first_depth: int = 1) -> DataFrame:
+    """``m`` unseen items per user: the best neighbour's first, then by popularity, then by id.
+
+    Users with the same items get the same recommendations, and as neighbours only the first of them counts.  So
+    each distinct set of items is handled once, and its result is given to all its users.
 
-    A user is settled when it has ``m`` items or when every neighbour was used.  The rest go to the next round with
-    ten times the depth, so the result is the same as ranking every neighbour.
+    A set is settled when it has ``m`` items or when every neighbour was used.  The rest go to the next round with
+    ten times the neighbours, so the result is the same as ranking every neighbour.  Sets that lack few items would
+    need nearly all neighbours; theirs are found from the missing items.
     """
-    depth, pending, settled = first_depth, None, None
+    known = popularity.join(edges.select(item).distinct(), item, "left_semi").withColumn("_less", -F.col("_popularity"))
+    places = materialize(add_sequence(known, ["_less", item], name="_place").select(item, F.col("_place").cast("int").alias("_place")))
+    kinds = materialize(rows.groupBy("items").agg(F.min("_n").alias("_n")))
+    sets = materialize(
+        kinds.select("_n", F.posexplode("items").alias("_at", item)).join(places, item).groupBy("_n")
+        .agg(F.array_sort(F.collect_list(F.struct("_at", "_place"))).alias("_items")).select("_n", F.col("_items._place").alias("items")))
+    items = places.count()
+    lacks_few = F.size("items") > items - 5 * m
+    depth, pending, settled = first_depth, sets, None
     while True:
-        nearest = top_neighbours(rows, user, depth, pending).cache()
-        recs = rank_candidates(nearest, edges, user, item, popularity, m).cache()
-        status = nearest.groupBy(F.col("user").alias(user)).agg(F.count(F.lit(1)).alias("_n")).join(
-            recs.groupBy(user).agg(F.count(F.lit(1)).alias("_got")), user, "left").fillna(0, subset=["_got"])
-        pending = materialize(status.where((F.col("_got") < m) & (F.col("_n") == depth)).select(user))
-        done = recs.join(pending, user, "left_anti")
+        pairs = materialize(nearest(sets, pending, depth))
+        found = materialize(best_unseen(pairs, sets, m))
+        short = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("_used")).join(found, "u", "left").where(
+            (F.col("_used") == depth) & (F.coalesce(F.size("found"), F.lit(0)) < m))
+        pending = materialize(sets.join(short.select(F.col("u").alias("_n")), "_n", "left_semi"))
+        done = found.join(pending.select(F.col("_n").alias("u")), "u", "left_anti")
         settled = done if settled is None else settled.unionByName(done)
+        if depth == first_depth:
+            settled = settled.unionByName(best_unseen(pairs_by_missing(sets, pending.where(lacks_few), items), sets, m))
+            pending = pending.where(~lacks_few)
         if pending.isEmpty():
-            return settled
+            break
         depth *= 10
+    of_users = rows.select(user, "items").join(kinds, "items").select(user, F.col("_n").alias("u"))
+    return of_users.join(settled, "u").select(user, F.inline("found")).withColumnRenamed("item", "_place").join(places, "_place").select(
+        user, item, "rank")

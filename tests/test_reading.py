@@ -94,6 +94,34 @@ def test_neighbours_equal_a_full_comparison_and_few_pairs_are_made(spark):
     assert pairs[0] / 300**2 < 0.2 and pairs[1] / 1200**2 < 0.6 * pairs[0] / 300**2
 
 
+def test_recommendations_equal_a_full_ranking_and_compare_each_set_of_articles_once(spark, monkeypatch):
+    # Invented reads: every reader has two doubles with the same articles, and three readers lack few articles or none.
+    few = _made_up_reads(spark, 80)
+    reads = few.crossJoin(spark.range(3)).select(F.concat("email", F.lit("-"), "id").alias("email"), "article_id")
+    items = sorted(r.article_id for r in few.select("article_id").distinct().collect())
+    wide = [(f"wide{n}", a) for n, lacking in enumerate(([], items[:1], items[-4:])) for a in items if a not in lacking]
+    reads = reads.unionByName(spark.createDataFrame(wide, "email string, article_id long")).localCheckpoint()
+    compared, pairs_of = [], recommend.first_pairs
+    monkeypatch.setattr(recommend, "first_pairs", lambda rows, targets, k: compared.append(targets.count()) or pairs_of(rows, targets, k))
+    edges = reads.distinct()
+    activity = reads.groupBy("email").agg(F.count(F.lit(1)).alias("_activity"))
+    popularity = reads.groupBy("article_id").agg(F.count(F.lit(1)).alias("_popularity"))
+    rows = recommend.user_rows(edges, "email", "article_id", activity)
+    found = {}
+    for r in recommend.recommend(rows, edges, "email", "article_id", popularity, m=5).orderBy("rank").collect():
+        found.setdefault(r.email, []).append(r.article_id)
+    popular = {r.article_id: r._popularity for r in popularity.collect()}
+    people = [(r.email, set(r.items), r._activity) for r in rows.collect()]
+    for name, own, _ in people:
+        best = {}
+        near = sorted((-len(own & other), -reads_, n, sorted(other - own)) for n, other, reads_ in people if own & other and n != name)
+        for rank, (*_, unseen) in enumerate(near):
+            for a in unseen:
+                best.setdefault(a, rank)
+        assert found.get(name, []) == sorted(best, key=lambda a: (best[a], -popular[a], a))[:5]
+    assert compared[0] == len({frozenset(own) for _, own, _ in people}) < len(people) / 2
+
+
 def test_holdout_curve_matches_numpy(spark, sf001):
     out = rd.holdout_error_curve(spark, sf001).toPandas().set_index("k").sort_index()
     df = duckdb_result("SELECT row_id, email, CAST(article_id AS BIGINT) AS a FROM article_reads ORDER BY row_id", sf001)
