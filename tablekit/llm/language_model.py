@@ -44,52 +44,70 @@ class RecurrentNetwork:
                         for k, s in shapes.items()}
 
     def step(self, word_class: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The next state, and the update gate, reset gate and candidate that led to it."""
+        """The next state (units x lanes), and the update gate, reset gate and candidate that led to it."""
         w = self.weights
-        x = w["inputs"][word_class]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + state @ w["gates"])))
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        candidate = np.tanh(x[:, 2 * HIDDEN:] + (reset * state) @ w["candidate"])
+        x = np.ascontiguousarray(w["inputs"].take(word_class, axis=0).T)
+        gates = w["gates"].T @ state
+        gates += x[:2 * HIDDEN]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        update, reset = gates[:HIDDEN], gates[HIDDEN:]
+        candidate = w["candidate"].T @ (reset * state)
+        candidate += x[2 * HIDDEN:]
+        np.tanh(candidate, out=candidate)
         return state + update * (candidate - state), update, reset, candidate
 
-    def log_chances(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log of the chance of each target class after each state."""
-        scores = states @ self.weights["out"] + self.weights["out_bias"]
-        chosen = scores[np.arange(len(targets)), targets]
-        top = scores.max(axis=1)
-        return chosen - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    def next_scores(self, state: np.ndarray) -> np.ndarray:
+        """The score of every next class (classes x lanes); the best of each lane is zero."""
+        scores = self.weights["out"].T @ state
+        scores += self.weights["out_bias"][:, None]
+        scores -= scores.max(axis=0)
+        return scores
+
+    def log_chances(self, state: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log of the chance of each lane's target class after its state."""
+        scores = self.next_scores(state)
+        chosen = scores[targets, np.arange(len(targets))]
+        return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 
     def gradients(self, classes: np.ndarray, state: np.ndarray, end: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients over a window (steps + 1 x lanes), and the state to go on from; errors stop at its start."""
+        """Gradients over a window (steps + 1 x lanes), and the state to go on from; errors stop at its start.
+
+        The scores of one step at a time are held, since those of a whole window do not fit a processor's cache.
+        """
         w = self.weights
         steps, lanes = classes.shape[0] - 1, classes.shape[1]
+        goes_on = (classes[:-1] != end).astype(np.float32)
+        grads = {k: np.zeros_like(v) for k, v in w.items()}
+        outer = np.empty((steps, HIDDEN, lanes), np.float32)
         trail = []
         for t in range(steps):
-            before = state * (classes[t] != end)[:, None]
+            before = state * goes_on[t]
             state, *parts = self.step(classes[t], before)
-            trail.append((before, *parts, state))
-        states = np.concatenate([p[-1] for p in trail])
-        scores = states @ w["out"] + w["out_bias"]
-        error = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), classes[1:].ravel()] -= 1
-        error /= len(error)
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
-        grads["out"], grads["out_bias"] = states.T @ error, error.sum(axis=0)
-        outer = (error @ w["out"].T).reshape(steps, lanes, HIDDEN)
+            trail.append((before, *parts))
+            error = self.next_scores(state)
+            np.exp(error, out=error)
+            total = error.sum(axis=0)
+            error[classes[t + 1], np.arange(lanes)] -= total
+            share = 1 / (total * (steps * lanes))
+            np.matmul(w["out"], error, out=outer[t])
+            outer[t] *= share
+            grads["out"] += (state * share) @ error.T
+            grads["out_bias"] += error @ share
         back = np.zeros_like(state)
         to_inputs = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
         for t in reversed(range(steps)):
-            before, update, reset, candidate, _ = trail[t]
-            back = back + outer[t]
-            to_candidate = back * update * (1 - candidate**2)
-            through = to_candidate @ w["candidate"].T
-            to_gates = np.concatenate([back * (candidate - before) * update * (1 - update),
-                                       through * before * reset * (1 - reset)], axis=1)
-            grads["candidate"] += (reset * before).T @ to_candidate
-            grads["gates"] += before.T @ to_gates
-            to_inputs[t] = np.concatenate([to_gates, to_candidate], axis=1)
-            back = (back * (1 - update) + through * reset + to_gates @ w["gates"].T) * (classes[t] != end)[:, None]
+            before, update, reset, candidate = trail[t]
+            back += outer[t]
+            to_update = back * update
+            to_candidate = to_update * (1 - candidate * candidate)
+            through = (w["candidate"] @ to_candidate) * reset
+            to_gates = np.concatenate([to_update * (candidate - before) * (1 - update), through * before * (1 - reset)])
+            grads["candidate"] += (reset * before) @ to_candidate.T
+            grads["gates"] += before @ to_gates.T
+            to_inputs[t, :, :2 * HIDDEN], to_inputs[t, :, 2 * HIDDEN:] = to_gates.T, to_candidate.T
+            back = (back - to_update + through + w["gates"] @ to_gates) * goes_on[t]
         order = np.argsort(classes[:-1], axis=None, kind="stable")
         used, first = np.unique(classes[:-1].ravel()[order], return_index=True)
         grads["inputs"][used] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], first)
@@ -104,7 +122,7 @@ class RecurrentNetwork:
         stream = np.append(words, np.full(-len(words) % lanes, end, words.dtype)).reshape(lanes, -1).T
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        state = np.zeros((lanes, HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, lanes), np.float32)
         for step, start in enumerate(range(0, len(stream) - 1, WINDOW), 1):
             grads, state = self.gradients(stream[start:start + WINDOW + 1], state, end)
             left = 1.05 - done - share * start / len(stream)
@@ -128,23 +146,20 @@ class RecurrentNetwork:
         out = np.zeros(len(texts))
         for some in (order[i:i + SIDE_BY_SIDE] for i in range(0, len(order), SIDE_BY_SIDE)):
             sizes = np.array([len(texts[i]) for i in some])
-            state, last = np.zeros((len(some), HIDDEN), np.float32), np.full(len(some), end)
+            state, last = np.zeros((HIDDEN, len(some)), np.float32), np.full(len(some), end)
             for start in range(0, int(sizes[0]), WINDOW):
                 active = int((sizes > start).sum())
                 targets = np.full((WINDOW, active), end)
                 for lane, i in enumerate(some[:active]):
                     piece = texts[i][start:start + WINDOW]
                     targets[:len(piece), lane] = piece
-                steps = min(WINDOW, int(sizes[0]) - start)
-                state, last = state[:active], last[:active]
-                states = np.empty((steps, active, HIDDEN), np.float32)
-                for t in range(steps):
-                    state = self.step(last, state)[0]
-                    states[t], last = state, targets[t]
-                inside = np.arange(start, start + steps)[:, None] < sizes[:active]
-                chances = np.zeros((steps, active))
-                chances[inside] = self.log_chances(states[inside], targets[:steps][inside])
-                out[some[:active]] += chances.sum(axis=0)
+                state, last, sums = state[:, :active], last[:active], np.zeros(active)
+                for t in range(min(WINDOW, int(sizes[0]) - start)):
+                    inside = int((sizes > start + t).sum())
+                    state = self.step(last[:inside], state[:, :inside])[0]
+                    last = targets[t, :inside]
+                    sums[:inside] += self.log_chances(state, last)
+                out[some[:active]] += sums
         return out / np.log(10)
 
 

@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tablekit.llm import language_id, language_model
@@ -40,3 +41,30 @@ def test_the_end_is_always_known(spark, monkeypatch):
     monkeypatch.setattr(language_model, "KNOWN_WORDS", 2)
     docs = spark.createDataFrame([(1, "a b c d e " * 40), (2, "a b c d e")], "doc_id long, text string")
     assert {r.doc_id: r.n_known for r in language_model.score_texts(docs, F.lit(True)).collect()} == {1: 201, 2: 6}
+
+
+def test_network_gradients_match_small_changes_of_the_weights():
+    network, end = language_model.RecurrentNetwork(7), 6
+    rng = np.random.default_rng(2)
+    classes = rng.integers(0, 7, (6, 5))
+    texts = [np.append(rng.integers(0, 6, n), end) for n in (40, 3, 0)]
+    network.weights = {k: w.astype(float) for k, w in network.weights.items()}
+
+    def loss():
+        state, total = np.zeros((language_model.HIDDEN, 5)), 0.0
+        for now, then in zip(classes, classes[1:]):
+            state = network.step(now, state * (now != end))[0]
+            total -= network.log_chances(state, then).mean() / 5
+        return total
+
+    grads, _ = network.gradients(classes, np.zeros((language_model.HIDDEN, 5)), end)
+    for name, weight in network.weights.items():
+        for at in zip(*(rng.integers(0, n, 4) for n in weight.shape)):
+            kept, ends = weight[at], []
+            for change in (1e-5, -1e-5):
+                weight[at] = kept + change
+                ends.append(loss())
+            weight[at] = kept
+            assert abs((ends[0] - ends[1]) / 2e-5 - grads[name][at]) < 1e-5
+    # Side by side or alone, a text has the same score.
+    assert np.allclose(network.score(texts, end), [network.score([t], end)[0] for t in texts])
