@@ -6,19 +6,24 @@ network gives the first; the second, and the unigram baseline, come from word co
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablekit.llm.common import ascii_lower, table, words_of
+from tablekit.llm.common import table
 from tablekit.llm.mixing import uniform
 from tablekit.session import materialize
 
 #: The most frequent words are classes of their own; all others are grouped by their last letters.
 OWN_CLASSES, ENDINGS, ENDING_LETTERS = 160, 80, 2
+#: Different words that a task counts before it hands them on.
+HELD_WORDS = 200_000
 #: Frequent words whose chances every task knows; rarer ones are looked up by a join.
 KNOWN_WORDS = 50_000
 SMOOTHING = 0.1
@@ -33,14 +38,35 @@ SIDE_BY_SIDE = 1024
 END = "\n"  # stands for the end of a text: no word holds white space
 
 
+def _reuse_memory() -> None:
+    """Have the C library keep freed arrays for the next ones: fetching new memory for each takes a third of the training time."""
+    np.empty(30 << 20, np.uint8)
+
+
+def _choose(weight: np.ndarray, bias: np.ndarray, states: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Softmax after each state (a row): weights (choices x states), their sums, flat places of those chosen, and log chances."""
+    scores = weight.T @ states.T
+    scores += bias[:, None]
+    scores -= scores.max(axis=0)
+    places = chosen * len(chosen) + np.arange(len(chosen))
+    own = scores.reshape(-1)[places]
+    total = np.exp(scores, out=scores).sum(axis=0)
+    return scores, total, places, own - np.log(total)
+
+
 class RecurrentNetwork:
-    """A gated recurrent layer over word classes with a softmax over the next class."""
+    """A gated recurrent layer over word classes, with a softmax over groups of classes and one within each group.
+
+    The chance of a class is that of its group times its own in the group, so a word costs two short softmaxes.
+    """
 
     def __init__(self, classes: int, seed: int = 6):
         rng = np.random.default_rng(seed)
+        self.group_size = math.isqrt(classes - 1) + 1
+        groups = -(-classes // self.group_size)
         shapes = {"inputs": (classes, 3 * HIDDEN), "gates": (HIDDEN, 2 * HIDDEN), "candidate": (HIDDEN, HIDDEN),
-                  "out": (HIDDEN, classes), "out_bias": (classes,)}
-        self.weights = {k: (rng.normal(0, 0.2, s) if k != "out_bias" else np.zeros(s)).astype(np.float32)
+                  "out": (HIDDEN, classes), "out_bias": (classes,), "group": (HIDDEN, groups), "group_bias": (groups,)}
+        self.weights = {k: (np.zeros(s) if k.endswith("bias") else rng.normal(0, 0.2, s)).astype(np.float32)
                         for k, s in shapes.items()}
 
     def step(self, word_class: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,68 +75,104 @@ class RecurrentNetwork:
         x = np.ascontiguousarray(w["inputs"].take(word_class, axis=0).T)
         gates = w["gates"].T @ state
         gates += x[:2 * HIDDEN]
-        np.exp(np.negative(gates, out=gates), out=gates)
-        gates += 1
-        np.reciprocal(gates, out=gates)
+        # The logistic function, by way of the faster tanh.
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         update, reset = gates[:HIDDEN], gates[HIDDEN:]
         candidate = w["candidate"].T @ (reset * state)
         candidate += x[2 * HIDDEN:]
         np.tanh(candidate, out=candidate)
         return state + update * (candidate - state), update, reset, candidate
 
-    def next_scores(self, state: np.ndarray) -> np.ndarray:
-        """The score of every next class (classes x lanes); the best of each lane is zero."""
-        scores = self.weights["out"].T @ state
-        scores += self.weights["out_bias"][:, None]
-        scores -= scores.max(axis=0)
-        return scores
-
-    def log_chances(self, state: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural log of the chance of each lane's target class after its state."""
-        scores = self.next_scores(state)
-        chosen = scores[targets, np.arange(len(targets))]
-        return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+    def by_group(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """The order that sorts classes by group; in that order, groups and numbers in them; places and classes of each group."""
+        size = self.group_size
+        groups = classes // size
+        order = np.argsort(groups.astype(np.int16), kind="stable")
+        ends = np.cumsum(np.bincount(groups)).tolist()
+        groups = groups.take(order)
+        return order, groups, classes.take(order) - groups * size, [
+            (slice(a, b), slice(g * size, (g + 1) * size)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+
+    def log_chances(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log of the chance of each lane's target class after its state (units x lanes)."""
+        w = self.weights
+        order, groups, members, parts = self.by_group(targets)
+        states = states.T.take(order, axis=0)
+        chances = _choose(w["group"], w["group_bias"], states, groups)[-1]
+        for at, own in parts:
+            chances[at] += _choose(w["out"][:, own], w["out_bias"][own], states[at], members[at])[-1]
+        found = np.empty_like(chances)
+        found[order] = chances
+        return found
+
+    def output_gradients(self, states: np.ndarray, targets: np.ndarray, grads: dict[str, np.ndarray]) -> np.ndarray:
+        """Fill in the gradients of both softmaxes for the mean loss over all states (rows); returns those of the states."""
+        w, share = self.weights, 1 / len(targets)
+
+        def learn(kind: str, own: slice, states: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            weight = w[kind][:, own]
+            error, total, places, _ = _choose(weight, w[f"{kind}_bias"][own], states, chosen)
+            error *= share / total
+            error.reshape(-1)[places] -= share
+            grads[kind][:, own] = (error @ states).T
+            grads[f"{kind}_bias"][own] = error.sum(axis=1)
+            return error.T @ weight.T
+
+        order, groups, members, parts = self.by_group(targets)
+        states = states.take(order, axis=0)
+        back = learn("group", slice(None), states, groups)
+        for at, own in parts:
+            back[at] += learn("out", own, states[at], members[at])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return back.take(places, axis=0)
 
     def gradients(self, classes: np.ndarray, state: np.ndarray, end: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients over a window (steps + 1 x lanes), and the state to go on from; errors stop at its start.
-
-        The scores of one step at a time are held, since those of a whole window do not fit a processor's cache.
-        """
+        """Gradients over a window (steps + 1 x lanes), and the state to go on from; errors stop at its start."""
         w = self.weights
         steps, lanes = classes.shape[0] - 1, classes.shape[1]
         goes_on = (classes[:-1] != end).astype(np.float32)
         grads = {k: np.zeros_like(v) for k, v in w.items()}
-        outer = np.empty((steps, HIDDEN, lanes), np.float32)
+        states = np.empty((steps, lanes, HIDDEN), state.dtype)
         trail = []
         for t in range(steps):
             before = state * goes_on[t]
             state, *parts = self.step(classes[t], before)
             trail.append((before, *parts))
-            error = self.next_scores(state)
-            np.exp(error, out=error)
-            total = error.sum(axis=0)
-            error[classes[t + 1], np.arange(lanes)] -= total
-            share = 1 / (total * (steps * lanes))
-            np.matmul(w["out"], error, out=outer[t])
-            outer[t] *= share
-            grads["out"] += (state * share) @ error.T
-            grads["out_bias"] += error @ share
+            states[t] = state.T
+        outer = self.output_gradients(states.reshape(-1, HIDDEN), classes[1:].ravel(), grads).reshape(states.shape)
         back = np.zeros_like(state)
         to_inputs = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
+        errors = np.empty((3 * HIDDEN, lanes), state.dtype)
+        to_gates, to_candidate = errors[:2 * HIDDEN], errors[2 * HIDDEN:]
         for t in reversed(range(steps)):
             before, update, reset, candidate = trail[t]
-            back += outer[t]
+            back += outer[t].T
             to_update = back * update
-            to_candidate = to_update * (1 - candidate * candidate)
-            through = (w["candidate"] @ to_candidate) * reset
-            to_gates = np.concatenate([to_update * (candidate - before) * (1 - update), through * before * (1 - reset)])
-            grads["candidate"] += (reset * before) @ to_candidate.T
+            back -= to_update
+            np.multiply(to_update, 1 - candidate * candidate, out=to_candidate)
+            through = w["candidate"] @ to_candidate
+            through *= reset
+            back += through
+            kept = reset * before
+            grads["candidate"] += kept @ to_candidate.T
+            # The slope of a gate g is g * (1 - g).
+            to_update *= candidate - before
+            np.multiply(to_update, 1 - update, out=to_gates[:HIDDEN])
+            through *= before - kept
+            to_gates[HIDDEN:] = through
             grads["gates"] += before @ to_gates.T
-            to_inputs[t, :, :2 * HIDDEN], to_inputs[t, :, 2 * HIDDEN:] = to_gates.T, to_candidate.T
-            back = (back - to_update + through + w["gates"] @ to_gates) * goes_on[t]
-        order = np.argsort(classes[:-1], axis=None, kind="stable")
-        used, first = np.unique(classes[:-1].ravel()[order], return_index=True)
-        grads["inputs"][used] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], first)
+            to_inputs[t] = errors.T
+            back += w["gates"] @ to_gates
+            back *= goes_on[t]
+        order, _, members, parts = self.by_group(classes[:-1].ravel())
+        to_inputs = to_inputs.reshape(-1, 3 * HIDDEN).take(order, axis=0)
+        is_member = (np.arange(self.group_size)[:, None] == members).astype(np.float32)
+        for at, own in parts:
+            grads["inputs"][own] = (is_member[:, at] @ to_inputs[at])[:len(grads["inputs"][own])]
         return grads, state
 
     def train(self, words: np.ndarray, end: int, done: float, share: float, rate: float = 0.01) -> None:
@@ -118,8 +180,9 @@ class RecurrentNetwork:
 
         ``done`` is the part of all training that came before, and ``share`` the part that this call is.
         """
+        _reuse_memory()
         lanes = max(1, min(LANES, len(words) // (2 * WINDOW)))
-        stream = np.append(words, np.full(-len(words) % lanes, end, words.dtype)).reshape(lanes, -1).T
+        stream = np.ascontiguousarray(np.append(words, np.full(-len(words) % lanes, end, words.dtype)).reshape(lanes, -1).T, int)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         state = np.zeros((HIDDEN, lanes), np.float32)
@@ -142,6 +205,7 @@ class RecurrentNetwork:
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """Log10 chance of each row of classes (closed by ``end``), windows of all texts side by side."""
+        _reuse_memory()
         order = np.argsort([-len(t) for t in texts], kind="stable")
         out = np.zeros(len(texts))
         for some in (order[i:i + SIDE_BY_SIDE] for i in range(0, len(order), SIDE_BY_SIDE)):
@@ -153,13 +217,16 @@ class RecurrentNetwork:
                 for lane, i in enumerate(some[:active]):
                     piece = texts[i][start:start + WINDOW]
                     targets[:len(piece), lane] = piece
-                state, last, sums = state[:, :active], last[:active], np.zeros(active)
+                after, insides = [], []
                 for t in range(min(WINDOW, int(sizes[0]) - start)):
                     inside = int((sizes > start + t).sum())
                     state = self.step(last[:inside], state[:, :inside])[0]
                     last = targets[t, :inside]
-                    sums[:inside] += self.log_chances(state, last)
-                out[some[:active]] += sums
+                    after.append(state.T)
+                    insides.append(inside)
+                lanes = np.concatenate([np.arange(n) for n in insides])
+                chances = self.log_chances(np.concatenate(after).T, np.concatenate([t[:n] for t, n in zip(targets, insides)]))
+                out[some[:active]] += np.bincount(lanes, chances, active)
         return out / np.log(10)
 
 
@@ -189,8 +256,19 @@ def word_chances(docs: DataFrame) -> tuple[DataFrame, Classes, int]:
 
     Chances are log10, with 0.1 added to each count: ``base`` among all words, ``inside`` in the word's class.
     """
-    words = docs.select("learned", F.explode(F.concat(words_of(ascii_lower(F.col("text"))), F.array(F.lit(END)))).alias("word"))
-    counts = materialize(words.groupBy("word").agg(F.sum(F.col("learned").cast("long")).alias("n")))
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Counts of words, added up as far as a task can hold them; words that are not learned count as 0."""
+        learned, others = Counter(), set()
+        for batch in batches:
+            for text, learns in zip(batch["text"], batch["learned"]):
+                (learned if learns else others).update(text.lower().split() + [END.encode()])
+                if len(learned) + len(others) > HELD_WORDS:
+                    yield pd.DataFrame({"word": [*learned, *others], "n": [*learned.values(), *[0] * len(others)]})
+                    learned, others = Counter(), set()
+        yield pd.DataFrame({"word": [*learned, *others], "n": [*learned.values(), *[0] * len(others)]})
+
+    words = docs.select(F.col("text").cast("binary").alias("text"), "learned").mapInPandas(counted, "word binary, n long")
+    counts = materialize(words.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n")))
     top = [r["word"] for r in counts.where("n > 0").orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()]
     ending = F.right("word", F.lit(ENDING_LETTERS))
     endings = [r["ending"] for r in counts.where((F.col("n") > 0) & ~F.col("word").isin(top)).groupBy(ending.alias("ending"))
@@ -220,36 +298,51 @@ def _learner(now: Broadcast, classes: Broadcast) -> Callable[[pd.DataFrame], pd.
     return learned
 
 
-def fit_network(training: DataFrame, classes: Classes, total: int) -> RecurrentNetwork:
-    """A network trained on the whole texts of all (doc_id, text) rows, which hold ``total`` words.
+def encode_texts(docs: DataFrame, chances: DataFrame, classes: Classes) -> DataFrame:
+    """(doc_id, text, learned) rows with the classes of their words, and the summed chances of those among the known.
 
-    Copies of the network learn from a part of the documents each, and go on from the mean of their weights.
+    All other words follow a space each in ``rare``.  The rows are written once, for training and for scoring.
     """
-    copies = max(1, round(total / COPY_WORDS))
-    rounds = AVERAGED if copies > 1 else 1
-    context = training.sparkSession.sparkContext
-    network, shared = RecurrentNetwork(classes.count), context.broadcast(classes)
+    known = [(r["word"].encode(), r["base"], r["inside"]) for r in
+             chances.where("n > 0").orderBy(F.col("word") != END, F.desc("n"), "word").limit(KNOWN_WORDS).toLocalIterator()]
+    shared = docs.sparkSession.sparkContext.broadcast((known, classes))
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of, end = shared.value.of, shared.value.end
-        known: dict[bytes, int] = {}
+        known, classes = shared.value
+        places = {word: i for i, (word, _, _) in enumerate(known)}
+        # The last row stands for all other words, whose place is -1.
+        own = np.array([*(classes.of(word) for word, _, _ in known), 0], np.int16)
+        chance = np.array([*((base, inside) for _, base, inside in known), (0, 0)])
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
                 words = text.lower().split()
-                found = list(map(known.get, words))
-                for i in [i for i, f in enumerate(found) if f is None]:
-                    found[i] = of(words[i])
-                    if len(known) < KNOWN_WORDS:
-                        known[words[i]] = found[i]
-                rows.append(np.array([*found, end], np.int16).tobytes())
-            yield batch.assign(words=rows)
-
-    kind = training.schema["doc_id"].dataType.simpleString()
+                words.append(END.encode())
+                found = np.fromiter(map(places.get, words, repeat(-1)), int, len(words))
+                kinds, missing = own.take(found, mode="wrap"), np.flatnonzero(found < 0)
+                rare = [words[i] for i in missing.tolist()]
+                kinds[missing] = [classes.of(word) for word in rare]
+                rows.append((kinds.tobytes(), len(words), len(words) - len(rare),
+                             *chance.take(found, axis=0, mode="wrap").sum(axis=0).tolist(), b" ".join([b"", *rare])))
+            columns = pd.DataFrame(rows, columns=["words", "n_tokens", "n_known", "base", "inside", "rare"])
+            yield pd.concat([batch.reset_index(drop=True), columns], axis=1)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return materialize(docs.select("doc_id", "learned", F.col("text").cast("binary").alias("text")).mapInPandas(
+        encoded, f"doc_id {kind}, learned boolean, words binary, n_tokens long, n_known long, base double, inside double, rare binary"))
+
+
+def fit_network(training: DataFrame, classes: Classes, total: int) -> RecurrentNetwork:
+    """A network trained on the whole texts of all encoded (doc_id, words) rows, which hold ``total`` words.
+
+    Copies of the network learn from a part of the documents each, and go on from the mean of their weights.
+    """
+    copies = max(1, round(total / COPY_WORDS))
+    rounds = AVERAGED if copies > 1 else 1
+    context = training.sparkSession.sparkContext
+    network, shared = RecurrentNetwork(classes.count), context.broadcast(classes)
     dealt = F.floor(uniform(F.lit(3), F.col("doc_id")) * copies * rounds).cast("int")
-    texts = materialize(
-        training.select("doc_id", dealt.alias("part"), F.col("text").cast("binary").alias("text"))
-        .mapInPandas(encoded, f"doc_id {kind}, part int, words binary"))
+    texts = training.select("doc_id", dealt.alias("part"), "words")
     for i in range(EPOCHS * rounds):
         now = context.broadcast((network, i / (EPOCHS * rounds), 1 / (EPOCHS * rounds)))
 
@@ -275,47 +368,32 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     chances, classes, total = word_chances(rows)
-    known = {r["word"].encode(): (r["base"], r["inside"]) for r in
-             chances.where("n > 0").orderBy(F.col("word") != END, F.desc("n"), "word").limit(KNOWN_WORDS).toLocalIterator()}
-    network = fit_network(rows.where("learned"), classes, total)
-    shared = docs.sparkSession.sparkContext.broadcast((network, classes, known))
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row with what is known of each document, and one for each word that has to be looked up."""
-        network, classes, known = shared.value
-        kept = {word: (classes.of(word), *chance) for word, chance in known.items()}
+    texts = encode_texts(rows, chances, classes)
+    shared = docs.sparkSession.sparkContext.broadcast((fit_network(texts.where("learned"), classes, total), classes.end))
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        network, end = shared.value
         for batch in batches:
-            texts, sums, rare_ids, rare = [], [], [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.lower().split()
-                words.append(END.encode())
-                found = list(map(kept.get, words))
-                missing = [w for w, f in zip(words, found) if f is None]
-                texts.append(np.array([classes.of(w) if f is None else f[0] for w, f in zip(words, found)], np.int16))
-                hits = [f for f in found if f is not None]
-                sums.append((len(words), len(hits), sum(f[1] for f in hits), sum(f[2] for f in hits)))
-                rare += missing
-                rare_ids += [doc_id] * len(missing)
-            part = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "inside"])
-            part["inside"] += network.score(texts, classes.end)
-            part.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield part.assign(word=None)
-            yield pd.DataFrame({"doc_id": rare_ids, "n_tokens": 0, "n_known": 0, "base": 0.0, "inside": 0.0, "word": rare})
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    parts = rows.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        each, f"doc_id {kind}, n_tokens long, n_known long, base double, inside double, word binary")
-    place = F.coalesce(F.col("word").cast("string"), F.concat(F.lit(END), F.col("doc_id").cast("string")))
+            chances = network.score([np.frombuffer(words, np.int16) for words in batch.pop("words")], end)
+            yield batch.assign(inside=batch["inside"] + chances)
+
+    kept = texts.drop("learned", "words")
+    # A row for what is known of each document, and one for each word that has to be looked up.
+    parts = texts.select(*kept.columns, "words").mapInPandas(scored, kept.schema).select(
+        "*", F.posexplode(F.split(F.col("rare").cast("string"), " ")).alias("at", "word")).drop("rare")
+    first = F.col("at") == 0
+    place = F.when(first, F.concat(F.lit(END), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))).otherwise(F.col("word"))
     looked_up = chances.select(F.col("word").alias("place"), F.col("n").alias("seen"), F.col("base").alias("own_base"),
                                F.col("inside").alias("own_inside")).where(F.col("place") != END)
 
-    def with_own(name: str) -> Column:
-        return F.sum(F.col(name) + F.coalesce(F.col(f"own_{name}"), F.lit(0.0)))
+    def total_of(known: str, own: Column) -> Column:
+        return F.sum(F.when(first, F.col(known)).otherwise(own))
 
     return parts.withColumn("place", place).join(looked_up, "place", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("seen") > 0, 1).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), with_own("base").alias("base_score"), with_own("inside").alias("score"))
+        total_of("n_tokens", F.lit(0)).alias("n_tokens"),
+        total_of("n_known", (F.col("seen") > 0).cast("long")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        total_of("base", F.col("own_base")).alias("base_score"), total_of("inside", F.col("own_inside")).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -68,3 +68,10 @@ def test_network_gradients_match_small_changes_of_the_weights():
             assert abs((ends[0] - ends[1]) / 2e-5 - grads[name][at]) < 1e-5
     # Side by side or alone, a text has the same score.
     assert np.allclose(network.score(texts, end), [network.score([t], end)[0] for t in texts])
+
+
+def test_a_word_is_scored_against_few_of_the_classes_and_chances_add_up_to_one():
+    network = language_model.RecurrentNetwork(242)
+    assert network.group_size + len(network.weights["group_bias"]) <= 32
+    state = np.random.default_rng(3).normal(size=(language_model.HIDDEN, 1)).repeat(242, axis=1)
+    assert np.isclose(np.exp(network.log_chances(state, np.arange(242))).sum(), 1)
